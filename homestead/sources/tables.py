@@ -70,5 +70,13 @@ class Registry:
         return self.table("record_fix")
 
 
+    def replaced(self, **tables: DataFrame) -> "Registry":
+        """The same registry with some tables replaced, for example by versions a job just built."""
+        view = Registry(self.spark, self.folder)
+        view.__dict__.update(self.__dict__)
+        view.__dict__.update(tables)
+        return view
+
+
 def open_registry(spark: SparkSession, folder: str) -> Registry:
     return Registry(spark, folder)
