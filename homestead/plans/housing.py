@@ -195,7 +195,7 @@ def review_sample_by_city(spark, folder: str, k: int = 20, seed: int = 7) -> Dat
     return sample_by_city(open_registry(spark, folder).address, k, seed)
 
 
-# ---- reference SQL (DuckDB dialect) -----------------------------------------
+# ---- expected-result SQL (DuckDB dialect) -----------------------------------
 
 ABSENTEE_OWNERS_SQL = """
 SELECT p.ward, count(*) AS parcels, count(m.city_id) AS traced,

@@ -186,7 +186,7 @@ def registry_integrity_report(spark, folder: str) -> DataFrame:
     return integrity_report(open_registry(spark, folder))
 
 
-# ---- reference SQL (DuckDB dialect) -----------------------------------------
+# ---- expected-result SQL (DuckDB dialect) -----------------------------------
 
 GAZETTEER_SQL = """
 SELECT ci.id AS city_id, ci.name AS city_name, co.id AS county_id, co.name AS county_name, co.fips_county,

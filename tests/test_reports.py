@@ -7,7 +7,7 @@ from homestead.plans import registry as r
 from tests.oracle import assert_same_rows
 
 
-def test_housing_reports_match_reference_sql(spark, sf01, odd):
+def test_housing_reports_match_expected_sql(spark, sf01, odd):
     for folder in (sf01, odd):
         assert_same_rows(h.absentee_owners(spark, folder), folder, h.ABSENTEE_OWNERS_SQL)
         assert_same_rows(h.housing_age_by_ward(spark, folder), folder, h.HOUSING_AGE_BY_WARD_SQL)
@@ -15,7 +15,7 @@ def test_housing_reports_match_reference_sql(spark, sf01, odd):
         assert_same_rows(h.owner_portfolios(spark, folder), folder, h.OWNER_PORTFOLIOS_SQL)
 
 
-def test_registry_reports_match_reference_sql(spark, sf01, odd):
+def test_registry_reports_match_expected_sql(spark, sf01, odd):
     for folder in (sf01, odd):
         assert_same_rows(r.registry_gazetteer(spark, folder), folder, r.GAZETTEER_SQL)
         assert_same_rows(r.ambiguous_city_keys(spark, folder), folder, r.AMBIGUOUS_CITY_KEYS_SQL)
