@@ -204,3 +204,46 @@ def test_parcel_issues(spark, folder):
         want.add(("missing_city", *key, ""))
     got = {(r.kind, r.source_file, r.line_no, r.field) for r in parcels.parcel_load_issues(spark, folder).collect()}
     assert got == want
+
+
+def _number(text, limit):
+    t = py_strip(text)
+    if re.fullmatch(r"[0-9]+(\.0*)?", t) and int(t.split(".")[0]) <= limit:
+        return int(t.split(".")[0])
+    return None
+
+
+def test_feed_ingest(spark, folder):
+    want = set()
+    for key, r in distinct_records(folder, "owner_feed").items():
+        z = py_strip(r["owner_zip"])
+        if re.match(r"[0-9]{5}-[0-9]{4}", z):
+            parts = z.split("-")
+            zip5, zip4 = parts[0], parts[1]
+        else:
+            zip5, zip4 = z, ""
+        city, state, text = py_norm(r["owner_city"]), py_strip(r["owner_state"]), py_norm(r["owner_formatted_address"])
+        want.add((*key, state, city, py_norm(r["owner_first_name"]), py_norm(r["owner_last_name"]),
+                  py_norm(r["owner_company"]), text, py_strip(r["owner_number"]), py_norm(r["owner_street"]),
+                  py_norm(r["owner_suffix"]), py_strip(r["owner_unit"]), zip5, zip4, bool(city and state and text)))
+    assert {tuple(r) for r in owners.owner_feed_ingest(spark, folder).collect()} == want
+
+    want = set()
+    big, small = 2**63 - 1, 2**31 - 1
+    for key, r in distinct_records(folder, "parcel_feed").items():
+        z = py_strip(r["zip"])
+        if re.match(r"[0-9]{5}-[0-9]{4}", z):
+            zip5, zip4 = z.split("-")[0], z.split("-")[1]
+        elif re.match(r"[0-9]{9}", z):
+            zip5, zip4 = z[:5], z[-4:]
+        else:
+            zip5, zip4 = z, ""
+        unit, number, street = py_strip(r["unit"]), py_strip(r["street_num"]), py_norm(r["street_name"])
+        site = f"{number} {street}" + (f", Unit {unit}" if unit else "")
+        want.add((*key, py_strip(r["state"]), py_norm(r["city"]), py_norm(r["owner"]), py_norm(r["address1"]),
+                  zip5, zip4, number, street, unit, site, _number(r["vision_id"], big), _number(r["map"], small),
+                  _number(r["lot"], small), _number(r["ward"], small), _number(r["actual_year_built"], small),
+                  _number(r["occupancy"], small), r["land_use_code"] or "", r["assess_desc_1"] or "",
+                  tuple(_malformed(r))))
+    got = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in parcels.parcel_feed_ingest(spark, folder).collect()}
+    assert got == want
