@@ -275,3 +275,35 @@ def test_site_candidates_and_transfers(spark, folder):
             want.add((*key, site_id, _number(records[key]["vision_id"], 2**63 - 1), prev, new,
                       owners_by_id.get(prev), owners_by_id.get(new)))
     assert {tuple(r) for r in parcels.site_owner_transfers(spark, folder).collect()} == want
+
+
+def test_zip_conflicts_and_match_rates(spark, folder):
+    audit = [r.asDict() for r in owners.owner_address_audit(spark, folder).collect()]
+    _, _, by_text, _ = registry_indexes(folder)
+    zips_by_text = defaultdict(set)
+    for a in rows(folder, "site_address"):
+        if a["city_id"] is not None and a["address_formatted"] is not None and a["zip_code"] is not None:
+            zips_by_text[(a["city_id"], a["address_formatted"].lower())].add(a["zip_code"])
+    want = set()
+    for r in audit:
+        ids = by_text.get((r["city_id"], r["address_formatted"].lower()), []) if r["city_id"] is not None else []
+        if r["city_status"] in ("matched", "ambiguous") and r["address_status"] == "missing" and ids:
+            zs = tuple(sorted(zips_by_text.get((r["city_id"], r["address_formatted"].lower()), set())))
+            want.add((r["source_file"], r["line_no"], r["city_id"], r["address_formatted"], r["zip5"], zs, len(ids)))
+    got = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in owners.owner_zip_conflicts(spark, folder).collect()}
+    assert got == want
+
+    files = defaultdict(lambda: defaultdict(int))
+    for r in audit:
+        f = files[r["source_file"]]
+        f["records"] += 1
+        f[f"city_{r['city_status']}"] += 1
+        f[f"address_{r['address_status']}"] += 1
+    rates = {r.source_file: r for r in owners.owner_match_rates(spark, folder).collect()}
+    assert set(rates) == set(files)
+    for name, f in files.items():
+        r = rates[name]
+        assert (r.records, r.city_matched, r.city_ambiguous, r.city_missing, r.address_matched, r.address_ambiguous,
+                r.address_missing) == (f["records"], f["city_matched"], f["city_ambiguous"], f["city_missing"],
+                                       f["address_matched"], f["address_ambiguous"], f["address_missing"])
+        assert abs(r.match_rate - f["address_matched"] / f["records"]) < 1e-12
