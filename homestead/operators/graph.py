@@ -2,11 +2,10 @@
 
 Groups of equal records are linked with *star* edges (every member to the
 group's lowest id) rather than all pairs, so the edge count grows with the
-rows, not with the square of a group's size. Components are found by
-min-label propagation with pointer jumping: every round lets each node take
-the smallest label among itself and its neighbours, then the label of its
-label. Each round's labels are checkpointed, so the lineage stays short and a
-lost executor recomputes one round only.
+rows, not with the square of a group's size. Each round of the
+component search is written to the shared checkpoint folder, so the lineage
+stays short and a lost executor recomputes one round only; the files of the
+round before are then deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestead.session import cut_lineage
+from homestead.session import Scratch
 
 
 def star_edges(df: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:
@@ -30,28 +29,34 @@ def star_edges(df: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, component) for every node on an edge; component = the smallest id in it."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(
-        both.groupBy(F.col("src").alias("id")).agg(F.least(F.col("src"), F.min("dst")).alias("comp"))
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, comp) for every node on an edge; comp = the smallest id in its component.
+
+    Repeats two steps until nothing changes. Each node first hands the smallest node around it to its larger
+    neighbours, then to its smaller ones and itself. That turns every component into a star around its smallest id
+    in a number of rounds that grows with the logarithm of its size.
+    """
+    scratch = Scratch(edges.sparkSession, "components")
+    pairs = scratch.keep(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct(),
+        "pairs",
     )
-    for _ in range(max_rounds):
-        # Smallest label among the node and its neighbours.
-        offered = both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("comp", "offer"), "dst").groupBy(
-            F.col("src").alias("id")
-        ).agg(F.min("offer").alias("offer"))
-        step = labels.join(offered, "id", "left").select("id", F.least("comp", F.coalesce("offer", "comp")).alias("comp"))
-        # Pointer jumping: take the label of the label.
-        parent = step.select(F.col("id").alias("comp"), F.col("comp").alias("grand"))
-        jumped = step.join(parent, "comp", "left").select("id", F.least("comp", F.coalesce("grand", "comp")).alias("comp"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("comp", "old"), "id").where(F.col("comp") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    before = None
+    while True:
+        both = pairs.select(F.col("high").alias("at"), F.col("low").alias("to")).union(pairs.select("low", "high"))
+        smallest = both.groupBy("at").agg(F.least("at", F.min("to")).alias("root"))
+        outward = both.where(F.col("to") > F.col("at")).join(smallest, "at").select(F.col("to").alias("high"), F.col("root").alias("low"))
+        pairs = scratch.keep(outward.distinct(), "half")
+        smallest = pairs.groupBy("high").agg(F.min("low").alias("root"))
+        inward = pairs.join(smallest, "high").where(F.col("low") != F.col("root")).select(F.col("low").alias("high"), F.col("root").alias("low"))
+        pairs = scratch.keep(inward.union(smallest.select("high", "root")).distinct(), "pairs")
+        scratch.drop("half")
+        now = tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
+        if now == before:
+            break
+        before = now
+    return pairs.select(F.col("high").alias("id"), F.col("low").alias("comp")).union(pairs.select("low", "low").distinct())
 
 
 def with_sizes(labels: DataFrame) -> DataFrame:

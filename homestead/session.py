@@ -61,3 +61,34 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Scratch:
+    """Intermediate tables of an iterative job, written to the shared checkpoint folder.
+
+    ``keep`` writes a DataFrame and continues from the files, so a lost executor rereads
+    them. It then deletes the tables this object wrote before under the same name: each
+    step of a loop leaves one copy behind, not one per step.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = work_dir(spark, name)
+        self.written: dict[str, list[str]] = {}
+
+    def keep(self, df, name: str = "table"):
+        earlier = self.written.get(name, [])
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        self.written[name] = [path]
+        for old in earlier:
+            self._delete(old)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        for path in self.written.pop(name, []):
+            self._delete(path)
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
