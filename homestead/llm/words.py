@@ -41,8 +41,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 _FOLDED_VALUE = _BYTE_VALUE.copy()
 _FOLDED_VALUE[65:91] = _BYTE_VALUE[97:123]
-_IS_GAP = np.zeros(256, dtype=bool)
-_IS_GAP[[32, 9, 10, 11, 12, 13]] = True
+#: Bytes that separate words: white space only, or everything in ASCII but letters and digits.
+SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -74,14 +75,15 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True,
+               gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of a chunk: (hashes, start bytes, index of each text's first word).
 
-    ``fold_case`` treats A-Z as a-z. The third array has one entry more than there are texts.
+    ``fold_case`` treats A-Z as a-z; ``gaps`` says which bytes separate words. The third array has one entry more than there are texts.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    solid = ~_IS_GAP[data]
+    solid = ~gaps[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.concatenate(([False], solid[:-1]))
