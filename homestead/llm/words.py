@@ -76,10 +76,11 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True,
-               gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+               gaps: np.ndarray = SPACES, beginning: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of a chunk: (hashes, start bytes, index of each text's first word).
 
-    ``fold_case`` treats A-Z as a-z; ``gaps`` says which bytes separate words. The third array has one entry more than there are texts.
+    ``fold_case`` treats A-Z as a-z; ``gaps`` says which bytes separate words. With
+    ``beginning``, only so many of a word's first bytes count. The third array has one entry more than there are texts.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
@@ -90,6 +91,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True,
     after = np.concatenate((solid[1:], [False]))
     starts = np.flatnonzero(solid & (~before | cut[:-1]))
     ends = np.flatnonzero(solid & (~after | cut[1:])) + 1
+    if beginning:
+        ends = np.minimum(ends, starts + beginning)
     powers, inverse = power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data] * powers[: len(data)], out=total[1:])
