@@ -30,6 +30,8 @@ SAMPLE = 20_000
 TOXIC_FROM = 0.3
 BEGINNING = 6
 GATHERED_VOTERS = 8
+#: Words are gathered that so many toxic texts hold, if they are such a share of all texts that hold them.
+GATHERED_TEXTS, GATHERED_SHARE = 5, 0.75
 CHOSEN_WORDS = 3000
 
 #: Insults by what they attack.
@@ -123,7 +125,8 @@ def fit(texts: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> Model:
     vocabulary, texts, word = vocabulary[known], texts[keep], (np.cumsum(known) - 1)[word[keep]]
     n = len(vocabulary)
 
-    strong = np.flatnonzero(_ratio(texts, word, n, toxic.astype(float)) > 1)
+    toxic_texts, all_texts = np.bincount(word, toxic[texts], n), np.bincount(word, minlength=n)
+    strong = np.flatnonzero((toxic_texts >= GATHERED_TEXTS) & (toxic_texts >= GATHERED_SHARE * (all_texts + 1)))
     voter = np.full(n, -1)
     voter[strong] = len(given) + vocabulary[strong] % np.uint64(GATHERED_VOTERS)
     for i, listed in enumerate(given.values()):
