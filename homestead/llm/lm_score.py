@@ -39,6 +39,16 @@ def _ngrams(words: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
     return np.where(place >= order - 1, mix(total + np.uint64(order)) | np.uint64(1), np.uint64(0))
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Values as bytes, all first bytes first: the upper bytes of small values compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]):
     """(chunk id, doc ids, bytes, offsets): a chunk is known by its first document."""
     for batch in batches:
@@ -63,25 +73,24 @@ def ngram_counts(docs: DataFrame, order: int, parts: int) -> DataFrame:
                 keys, counts = np.unique(_ngrams(words, first, n), return_counts=True)
                 at = _parts(keys, parts)
                 rows += [
-                    (p, chunk, n, keys[at[p] : at[p + 1]].tobytes(), counts[at[p] : at[p + 1]].astype(np.uint32).tobytes())
+                    (p, chunk, n, _pack(np.diff(keys[at[p] : at[p + 1]], prepend=np.uint64(0))), _pack(counts[at[p] : at[p + 1]].astype(np.uint32)))
                     for p in range(parts) if at[p] < at[p + 1]
                 ]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "chunk", "n", "keys", "counts"])
 
     def count(table: pa.Table) -> pa.Table:
-        totals = []
         order_of, keys = np.asarray(table.column("n")), table.column("keys").to_pylist()
         counts = table.column("counts").to_pylist()
         answers: list[bytes] = [b""] * len(keys)
         for n in np.unique(order_of):
             rows = np.flatnonzero(order_of == n)
-            own = [np.frombuffer(keys[r], np.uint64) for r in rows]
+            own = [np.cumsum(_unpack(keys[r], np.uint64), dtype=np.uint64) for r in rows]
             known, place = np.unique(np.concatenate(own), return_inverse=True)
-            totals = np.bincount(place, np.concatenate([np.frombuffer(counts[r], np.uint32) for r in rows]), len(known)).astype(np.int64)
+            totals = np.bincount(place, np.concatenate([_unpack(counts[r], np.uint32) for r in rows]), len(known)).astype(np.int64)
             ends = np.cumsum([len(x) for x in own])
             for r, a, b in zip(rows, np.append(0, ends[:-1]), ends):
-                answers[r] = np.minimum(totals[place[a:b]], 2**32 - 1).astype(np.uint32).tobytes()
+                answers[r] = _pack(np.minimum(totals[place[a:b]], 2**32 - 1).astype(np.uint32))
         return pa.table({"chunk": table.column("chunk"), "n": pa.array(order_of, pa.int32()), "part": table.column("part"), "totals": pa.array(answers, pa.binary())})
 
     sent = docs.mapInArrow(send, "part long, chunk long, n long, keys binary, counts binary")
@@ -117,7 +126,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
             for n in range(1, order + 1):
                 keys = _ngrams(words, first, n)
                 _, place = np.unique(keys, return_inverse=True)
-                total = np.frombuffer(b"".join(totals[r] for r in np.flatnonzero(order_of == n)), np.uint32)
+                total = np.concatenate([np.zeros(0, np.uint32), *(_unpack(totals[r], np.uint32) for r in np.flatnonzero(order_of == n))])
                 _, same, own = np.unique(text * len(total) + place, return_inverse=True, return_counts=True)
                 others = np.where(keys > 0, total[place] - own[same].astype(float), 0.0) if len(words) else value
                 if n == 1:
