@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestead.llm.words import hash_words, mix, power_tables, text_chunks
-from homestead.session import cut_lineage
+from homestead.session import Scratch
 
 MIN_WORDS = 8
 
@@ -119,8 +119,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     The kept line is the earliest one that is alike; distance is 0 or 1 words.
     """
     here = F.struct("doc_id", "line_no")
-    lines = cut_lineage(_line_table(docs, min_words))
-    texts = cut_lineage(lines.groupBy("line").agg(F.min(here).alias("first"), F.first("head").alias("head"), F.first("tail").alias("tail")))
+    scratch = Scratch(docs.sparkSession, "lines")
+    lines = scratch.keep(_line_table(docs, min_words), "lines")
+    texts = scratch.keep(
+        lines.groupBy("line").agg(F.min(here).alias("first"), F.first("head").alias("head"), F.first("tail").alias("tail")), "texts"
+    )
     shared = [
         texts.groupBy(end).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(end) for end in ("head", "tail")
     ]
@@ -130,12 +133,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     wanted = able.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_set("first.line_no").alias("wanted"))
     asked = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, F.col("doc_id") == F.col("_id")).drop("_id")
 
-    keys = cut_lineage(_neighbour_keys(asked, min_words))
+    keys = scratch.keep(_neighbour_keys(asked, min_words), "keys")
     met = keys.groupBy("key").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.when(F.col("place") < 0, here)).alias("whole"),
         F.min(F.when(F.col("place") >= 0, here)).alias("longer"),
     ).where("_n > 1").drop("_n")
-    meeting = cut_lineage(keys.join(met, "key"))
+    meeting = scratch.keep(keys.join(met, "key"), "meeting")
+    scratch.drop("keys")
     replaced = meeting.where("place >= 0").groupBy("key", "place").agg(F.min(here).alias("same_place"))
     earlier = F.least(
         *[F.when(other < here, other) for other in (
