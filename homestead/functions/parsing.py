@@ -63,12 +63,16 @@ def parse_response(response: Column | str) -> Column:
     return F.from_json(col_(response), RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
 
 
+def _is_json(r: Column) -> Column:
+    """Whether a text is JSON and nothing else; the parser itself ignores what follows the first value."""
+    return F.coalesce(F.try_parse_json(r).isNotNull() & r.rlike(r"[}\]]\s*$"), F.lit(False))
+
+
 def response_failure(response: Column | str) -> Column:
     """Why a response yields no first ZIP: null_response, malformed, no_list, empty_list, null_zip; else NULL.
 
-    The JSON is checked with ``json_object_keys`` (NULL for invalid JSON) and the
-    list and its first element with ``get_json_object``, so a string zip5 is
-    told apart from a number or a null.
+    The list and its first element are read with ``get_json_object``, so a string
+    zip5 is told apart from a number or a null.
     """
     r = col_(response)
     keys = F.json_object_keys(r)
@@ -78,8 +82,8 @@ def response_failure(response: Column | str) -> Column:
     first_zip = first_zip5(r)
     return (
         F.when(r.isNull(), "null_response")
-        .when(keys.isNull(), "malformed")
-        .when(~has_list, "no_list")
+        .when(~_is_json(r), "malformed")
+        .when(~F.coalesce(has_list, F.lit(False)), "no_list")
         .when(F.coalesce(list_len, F.lit(0)) == 0, "empty_list")
         .when(first_zip.isNull() | first.isNull(), "null_zip")
     )
@@ -93,7 +97,7 @@ def first_zip5(response: Column | str) -> Column:
     """
     r = col_(response)
     first = F.get_json_object(r, "$.addressList[0]")
-    valid = F.json_object_keys(r).isNotNull()
+    valid = _is_json(r)
     zip5 = F.get_json_object(first, "$.zip5")
     is_string = F.regexp_like(first, F.lit(r'"zip5"\s*:\s*"'))
     return F.when(valid & F.coalesce(is_string, F.lit(False)), zip5)
@@ -102,7 +106,7 @@ def first_zip5(response: Column | str) -> Column:
 def candidate_count(response: Column | str) -> Column:
     """Number of addressList elements; 0 when absent, not a list or unparsable."""
     r = col_(response)
-    valid = F.json_object_keys(r).isNotNull()
+    valid = _is_json(r)
     n = F.json_array_length(F.get_json_object(r, "$.addressList"))
     return F.when(valid, F.coalesce(n, F.lit(0))).otherwise(F.lit(0)).cast("long")
 
@@ -113,7 +117,7 @@ def string_zips(response: Column | str) -> Column:
     elements = F.from_json(
         F.get_json_object(r, "$.addressList"), T.ArrayType(T.StringType()), {"mode": "PERMISSIVE"}
     )
-    valid = F.json_object_keys(r).isNotNull()
+    valid = _is_json(r)
     zips = F.transform(
         elements,
         lambda e: F.when(F.regexp_like(e, F.lit(r'"zip5"\s*:\s*"')), F.get_json_object(e, "$.zip5")),

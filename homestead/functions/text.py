@@ -65,8 +65,8 @@ def has_word(c: Column | str, word: str) -> Column:
 
 
 def like_ci(c: Column | str, pattern: str) -> Column:
-    """SQL LIKE ignoring case (% any run, _ one character); NULL text never matches."""
-    return F.coalesce(col_(c).ilike(pattern), F.lit(False))
+    """SQL LIKE ignoring case (% any run, _ one character, all others themselves); NULL text never matches."""
+    return F.coalesce(col_(c).ilike(pattern.replace("\\", "\\\\")), F.lit(False))
 
 
 def canonical_address(c: Column | str) -> Column:

@@ -111,12 +111,13 @@ def approx_distinct_by_city(address: DataFrame, lg_nominal_entries: int = 12) ->
     A theta sketch per city is exact while a city has fewer distinct texts than
     its nominal size (4,096 by default) and has a relative standard error near
     1/sqrt(4,096) above it; sketches merge map-side, so no text is shuffled.
+    Each text gets a leading character, as a sketch leaves out empty texts.
     """
     return (
         address.groupBy("city_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.theta_sketch_agg(F.lower("address_formatted"), lg_nominal_entries).alias("sketch"),
+            F.theta_sketch_agg(F.concat(F.lit("="), F.lower("address_formatted")), lg_nominal_entries).alias("sketch"),
         )
         .select("city_id", "rows", F.theta_sketch_estimate("sketch").cast("long").alias("distinct_estimate"))
     )

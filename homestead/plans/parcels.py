@@ -55,7 +55,7 @@ def normalize_parcel_records(feed: DataFrame) -> DataFrame:
     for src, out, type_ in NUMBER_FIELDS:
         value, malformed = whole_number(strip_text(src), type_)
         numbers.append(value.alias(out))
-        bad.append(F.when(malformed, F.lit(out)))
+        bad.append(F.when(malformed, F.lit(src)))
     unit = strip_text("unit")
     number = strip_text("street_num")
     street = norm_text("street_name")
