@@ -158,9 +158,9 @@ def learn_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
 
 def filter_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the base rule and the certified rules keep, with their own columns."""
-    cutoffs = learn_cutoffs(with_counts(docs.select("doc_id", "lang", "text")).drop("text"), labels)
-    verdicts = judge(with_counts(docs.select(F.struct("*").alias("_doc"), "text", "lang")), cutoffs)
-    return verdicts.where("kept").select("_doc.*")
+    counted = cut_lineage(with_counts(docs.select("doc_id", "lang", "text")).drop("text"))
+    rejected = judge(counted, learn_cutoffs(counted, labels)).where("not kept").select(F.col("doc_id").alias("_id"))
+    return docs.join(rejected, F.col("doc_id") == F.col("_id"), "left_anti")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
