@@ -84,11 +84,12 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, lists: int, rounds: int = 50) -> np.ndarray:
     """The chance that each text is toxic, from the votes alone (texts x voters, 1 = toxic).
 
     Fits by expectation and maximisation the rates at which voters fire on both kinds of text. A voter's evidence is
-    divided by one plus its correlations with others within the kinds.
+    divided by one plus its correlations with others within the kinds. The first ``lists`` voters have word lists and
+    are taken to be right three times in four at least when they fire.
     """
     votes = votes.astype(float)
     chance = np.clip(votes.mean(1) * 4, 0.02, 0.98)
@@ -102,7 +103,10 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
         related = np.clip((rest.T @ rest) / len(votes) / np.outer(spread, spread), 0, 1)
         trust = 1 / (1 + related.sum(0) - np.diag(related))
         fires, silent = np.log(on / off), np.log((1 - on) / (1 - off))
-        chance = _sigmoid(np.log(share / (1 - share)) + (votes * fires + (1 - votes) * silent) @ trust)
+        prior = np.log(share / (1 - share))
+        fires = fires * trust
+        fires[:lists] = np.maximum(fires[:lists], np.log(3) - prior - silent @ trust)
+        chance = _sigmoid(prior + votes @ fires + (1 - votes) @ (silent * trust))
     return chance
 
 
@@ -137,7 +141,7 @@ def fit(texts: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> Model:
     votes = np.zeros((len(toxic), patterns + 2), bool)
     cast = voter[word] >= 0
     votes[texts[cast], voter[word[cast]]] = True
-    label = label_model(votes)
+    label = label_model(votes, patterns)
 
     telling = np.abs(_ratio(texts, word, n, label))
     chosen = np.sort(np.argsort(-telling, kind="stable")[:CHOSEN_WORDS])
