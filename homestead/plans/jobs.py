@@ -101,6 +101,14 @@ def run_zip_enrichment(spark: SparkSession, folder: str, out: str) -> None:
     ).parquet(f"{out}/zip_changes")
 
 
+def run_zip_apply(spark: SparkSession, folder: str, out: str, store: str) -> int:
+    """The ZIPs found by lookups as a change set, then written into a new address version."""
+    reg = open_registry(spark, folder)
+    found = zips.enrich(reg.address, reg.zip_response, reg)
+    zips.zip_changes(reg.address, found).write.mode("errorifexists").parquet(f"{out}/zip_change_set")
+    return snapshots.publish(zips.with_found_zips(reg.address, found), store, "site_address", REGISTRY_SCHEMAS["site_address"])
+
+
 def run_gazetteer(spark: SparkSession, folder: str, out: str) -> None:
     reg = open_registry(spark, folder)
     registry.gazetteer(reg.city, reg.county, reg.state).write.mode("errorifexists").parquet(f"{out}/gazetteer")

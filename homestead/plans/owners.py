@@ -9,6 +9,8 @@ into several rows and a city shared by many records meets one index row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from homestead.functions.parsing import split_zip_hyphen
 from homestead.functions.text import has_word, norm_text, strip_text
 from homestead.operators import lookup as lk
 from homestead.plans.registry import gazetteer
+from homestead.schemas import OWNER_FEED_COLUMNS
 from homestead.sources.tables import Registry, open_registry
 
 RECORD_KEY = ["source_file", "line_no"]
@@ -55,6 +58,17 @@ def normalize_owner_records(feed: DataFrame) -> DataFrame:
     return out.withColumn("valid", valid)
 
 
+def blank_records(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Records of the named exports that can't be audited, as delivered, with what each one lacks."""
+    fields = {"blank_address": "owner_formatted_address", "blank_city": "owner_city", "blank_state": "owner_state"}
+    reasons = F.array_compact(F.array(*[F.when(strip_text(c) == "", F.lit(reason)) for reason, c in fields.items()]))
+    parts = [
+        distinct_records(feed).select(F.lit(name).alias("feed"), *RECORD_KEY, reasons.alias("reasons"), *OWNER_FEED_COLUMNS)
+        for name, feed in feeds.items()
+    ]
+    return reduce(DataFrame.unionByName, parts).where(F.size("reasons") > 0)
+
+
 def audit_owner_records(records: DataFrame, reg: Registry) -> DataFrame:
     """Resolve each record's city, then its address with the ZIP always compared."""
     with_city = lk.resolve_city(records, gazetteer(reg.city, reg.county, reg.state))
@@ -145,6 +159,12 @@ def owner_feed_ingest(spark, folder: str) -> DataFrame:
     return normalize_owner_records(open_registry(spark, folder).owner_feed)
 
 
+def owner_feed_quarantine(spark, folder: str) -> DataFrame:
+    """Records to mend and deliver again, from the export and from hand-keyed forms."""
+    reg = open_registry(spark, folder)
+    return blank_records({"owner_feed": reg.owner_feed, "owner_form": reg.table("owner_form")})
+
+
 def owner_address_audit(spark, folder: str) -> DataFrame:
     return owner_audit(open_registry(spark, folder))
 

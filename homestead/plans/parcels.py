@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from homestead.functions.parsing import split_zip_parcel, whole_number
 from homestead.functions.text import norm_text, sql_literal, sql_number, strip_text
 from homestead.operators import lookup as lk
+from homestead.operators.corrections import diff_tables
 from homestead.operators.ids import high_water_mark, with_consecutive_ids
 from homestead.plans.owners import RECORD_KEY, company_flagged, distinct_records, first_missing_cities
 from homestead.plans.registry import gazetteer
@@ -327,6 +328,17 @@ def apply_load(reg: Registry, site_city_id: int = HOME_CITY_ID) -> tuple[DataFra
     return owners, new_address
 
 
+def load_change_set(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per address that a load added or changed: its parcel columns on both sides."""
+    place = ["address_formatted", "city_id"]  # a load never changes these, so they don't count as changed
+    changes = diff_tables(before, after, [*PARCEL_COLUMNS, *place])
+    return changes.select(
+        "id", "change", *[F.col(f"after_{c}").alias(c) for c in place],
+        F.array_except("changed", F.array(*map(F.lit, place))).alias("changed"),
+        *[f"{side}_{c}" for c in PARCEL_COLUMNS for side in ("before", "after")],
+    )
+
+
 def _overwrite(address: DataFrame, updates: DataFrame) -> DataFrame:
     """Rows with an update take all nine parcel columns from it, NULLs included."""
     marked = updates.withColumn("_hit", F.lit(True))
@@ -388,6 +400,11 @@ def parcel_load_apply(spark, folder: str) -> DataFrame:
     return apply_load(open_registry(spark, folder))[1]
 
 
+def parcel_load_change_set(spark, folder: str) -> DataFrame:
+    reg = open_registry(spark, folder)
+    return load_change_set(reg.address, apply_load(reg)[1])
+
+
 def company_mailing_addresses(spark, folder: str) -> DataFrame:
     """Unmatched mailing addresses with a company marker, from both the owner and the assessor export."""
     from homestead.plans.owners import owner_audit
