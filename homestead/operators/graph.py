@@ -32,9 +32,9 @@ def star_edges(df: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, comp) for every node on an edge; comp = the smallest id in its component.
 
-    Repeats two steps until nothing changes. Each node first hands the smallest node around it to its larger
-    neighbours, then to its smaller ones and itself. That turns every component into a star around its smallest id
-    in a number of rounds that grows with the logarithm of its size.
+    Repeats a round of two steps until every component is a star around its smallest id. Each node first hands the
+    smallest node around it to its larger neighbours, then to its smaller ones and itself. The number of rounds grows
+    with the logarithm of a component's size; edges that are stars already take none.
     """
     scratch = Scratch(edges.sparkSession, "components")
     pairs = scratch.keep(
@@ -42,20 +42,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct(),
         "pairs",
     )
-    before = None
     while True:
         both = pairs.select(F.col("high").alias("at"), F.col("low").alias("to")).union(pairs.select("low", "high"))
-        smallest = both.groupBy("at").agg(F.least("at", F.min("to")).alias("root"))
-        outward = both.where(F.col("to") > F.col("at")).join(smallest, "at").select(F.col("to").alias("high"), F.col("root").alias("low"))
-        pairs = scratch.keep(outward.distinct(), "half")
-        smallest = pairs.groupBy("high").agg(F.min("low").alias("root"))
-        inward = pairs.join(smallest, "high").where(F.col("low") != F.col("root")).select(F.col("low").alias("high"), F.col("root").alias("low"))
-        pairs = scratch.keep(inward.union(smallest.select("high", "root")).distinct(), "pairs")
-        scratch.drop("half")
-        now = tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
-        if now == before:
+        around = both.groupBy("at").agg(F.count_if(F.col("to") < F.col("at")).alias("lower"), F.count(F.lit(1)).alias("n"))
+        if not around.agg(F.count_if(F.expr("lower > 0 and n > 1"))).first()[0]:
             break
-        before = now
+        smallest = both.groupBy("at").agg(F.least("at", F.min("to")).alias("root"))
+        outward = (
+            both.where(F.col("to") > F.col("at")).join(smallest, "at")
+            .select(F.col("to").alias("high"), F.col("root").alias("low")).distinct()
+        )
+        smallest = outward.groupBy("high").agg(F.min("low").alias("root"))
+        inward = outward.join(smallest, "high").select(F.explode(F.array(
+            F.struct("high", F.col("root").alias("low")), F.struct(F.col("low").alias("high"), F.col("root").alias("low"))
+        )).alias("pair")).select("pair.*")
+        pairs = scratch.keep(inward.where("high != low").distinct(), "pairs")
     return pairs.select(F.col("high").alias("id"), F.col("low").alias("comp")).union(pairs.select("low", "low").distinct())
 
 
