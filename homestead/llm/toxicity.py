@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from homestead.llm.words import PUNCTUATION, hash_words, mix, text_chunks
 
 SAMPLE = 20_000
+SLICE = 1 << 20
 TOXIC_FROM = 0.3
 BEGINNING = 6
 GATHERED_VOTERS = 8
@@ -110,9 +111,22 @@ def label_model(votes: np.ndarray, lists: int, rounds: int = 50) -> np.ndarray:
     return chance
 
 
+def _slices(size: int) -> Iterator[slice]:
+    """Parts of the sample's (text, word) pairs, so that what is worked out per pair never exists for all at once."""
+    return (slice(at, at + SLICE) for at in range(0, size, SLICE))
+
+
+def _per_word(texts: np.ndarray, word: np.ndarray, n: int, weight: np.ndarray) -> np.ndarray:
+    """Per word, the sum of its texts' weights."""
+    total = np.zeros(n)
+    for part in _slices(len(word)):
+        total += np.bincount(word[part], weight[texts[part]], n)
+    return total
+
+
 def _ratio(texts: np.ndarray, word: np.ndarray, n: int, weight: np.ndarray) -> np.ndarray:
     """Per word, the log-ratio of its rates in texts of weight one and zero, less two standard errors."""
-    one, zero = np.bincount(word, weight[texts], n), np.bincount(word, 1 - weight[texts], n)
+    one, zero = _per_word(texts, word, n, weight), _per_word(texts, word, n, 1 - weight)
     ratio = np.log((one + 0.5) / (weight.sum() + 1)) - np.log((zero + 0.5) / ((1 - weight).sum() + 1))
     return np.sign(ratio) * np.maximum(0, np.abs(ratio) - 2 * np.sqrt(1 / (one + 0.5) + 1 / (zero + 0.5)))
 
@@ -123,15 +137,18 @@ def fit(texts: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> Model:
     if toxic.sum() == 0:
         words = np.sort(np.concatenate(list(given.values())))
         return Model(words, np.full(len(words), 3.0), -3.0)
-    vocabulary, word, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    known = count >= 4
-    keep = known[word]
-    vocabulary, texts, word = vocabulary[known], texts[keep], (np.cumsum(known) - 1)[word[keep]]
+    vocabulary, count = np.unique(hashes, return_counts=True)
+    vocabulary = vocabulary[count >= 4]
     n = len(vocabulary)
+    word = np.full(len(hashes), -1, np.int32)
+    for part in _slices(len(hashes) if n else 0):
+        place = np.minimum(np.searchsorted(vocabulary, hashes[part]), n - 1)
+        word[part] = np.where(vocabulary[place] == hashes[part], place, -1)
+    texts, word = texts[word >= 0], word[word >= 0]
 
-    toxic_texts, all_texts = np.bincount(word, toxic[texts], n), np.bincount(word, minlength=n)
+    toxic_texts, all_texts = _per_word(texts, word, n, toxic), _per_word(texts, word, n, np.ones(len(toxic)))
     strong = np.flatnonzero((toxic_texts >= GATHERED_TEXTS) & (toxic_texts >= GATHERED_SHARE * (all_texts + 1)))
-    voter = np.full(n, -1)
+    voter = np.full(n, -1, np.int8)
     voter[strong] = len(given) + vocabulary[strong] % np.uint64(GATHERED_VOTERS)
     for i, listed in enumerate(given.values()):
         voter[np.isin(vocabulary, listed)] = i
@@ -146,7 +163,7 @@ def fit(texts: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> Model:
     telling = np.abs(_ratio(texts, word, n, label))
     chosen = np.sort(np.argsort(-telling, kind="stable")[:CHOSEN_WORDS])
     chosen = chosen[telling[chosen] > 0]
-    place = np.full(n, -1)
+    place = np.full(n, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
     texts, word = texts[place[word] >= 0], place[word[place[word] >= 0]]
     weights, base = np.zeros(len(chosen) + 1), 0.0
@@ -192,7 +209,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     hashes = found.column("hashes").combine_chunks()
     sizes = np.asarray(hashes.value_lengths()) if len(found) else np.zeros(0, int)
     flat = np.asarray(hashes.flatten()).view(np.uint64) if len(found) else np.zeros(0, np.uint64)
-    return fit(np.repeat(np.arange(len(sizes)), sizes), flat, np.asarray(found.column("toxic")) == 1)
+    toxic = np.asarray(found.column("toxic")) == 1
+    del found  # combining the chunks has copied them
+    return fit(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), flat, toxic)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
