@@ -1,12 +1,16 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Every rule rejects documents in which some rate exceeds a cutoff. For each
-language the strictest cutoff is chosen for which an exact binomial test on
-labelled good documents shows that the rule rejects less than its share of the
-allowed losses. The error rate of the tests is split over all pairs of rule and
-language; within a pair, cutoffs are tested from lenient to strict, which needs
-no further correction. A rule that can't be certified for a language isn't used
-there, so a language with few labels keeps its documents.
+Every rule rejects documents in which some rate exceeds a cutoff. Labelled junk
+and a fifth of the labelled good documents pick, for each language, the rules that
+catch junk, best first. The other good documents test them: rules are tightened and
+added one step at a time, and the last step is used for which an exact binomial test
+shows that all rules together reject less than the allowed share. Each step rejects
+all that the one before does, so the steps need no correction; the error rate is
+split over the languages only.
+
+A language with too few labels to show the usual share gets the smallest share that
+its labels can show, up to ``most_loss``. Beyond that it stays uncertified, as do
+languages without labels: only the base rule is used there.
 
 Null texts count as empty and fail the base rule. Documents without a language
 form a stratum of their own. Missing or null labels are ignored.
@@ -14,6 +18,9 @@ form a stratum of their own. Missing or null labels are ignored.
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +28,8 @@ from homestead.llm.words import lookup_side, split_words
 from homestead.session import cut_lineage
 
 WINDOW = 5
+#: One in so many labelled good documents helps to pick rules; the others test them.
+PICKING = 5
 
 #: Rate of a document and the cutoffs tried for it, lenient first.
 RULES = {
@@ -92,10 +101,11 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def binomial_tail(k: Column, n: Column, p: float) -> Column:
+def binomial_tail(k: Column, n: Column, p: Column | float) -> Column:
     """P(X <= k) for X of n trials with chance p, exact: terms are summed relative to the last one."""
-    odds = F.lit(p / (1 - p))
-    start = F.struct((n * F.log1p(F.lit(-p))).alias("log_term"), F.lit(1.0).alias("relative"))
+    p = F.lit(p)
+    odds = p / (1 - p)
+    start = F.struct((n * F.log1p(-p)).alias("log_term"), F.lit(1.0).alias("relative"))
 
     def step(acc, i):
         ratio = (n - i + 1) / i * odds
@@ -106,39 +116,78 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.least(F.lit(1.0), F.exp(total["log_term"] + F.log(total["relative"])))
 
 
-def certified_cutoffs(good: DataFrame, max_loss: float = 0.01, error_rate: float = 0.05) -> DataFrame:
-    """Per stratum, the strictest certified cutoff of each rule (null: none).
+def _steps(junk: tuple, good: tuple, max_loss: float) -> list[np.ndarray]:
+    """Ever stricter sets of cutoffs, as the index of each rule's cutoff (-1: not used).
 
-    ``good`` holds counts of labelled good documents that pass the base rule, with their ``stratum``. With
-    probability 1 - ``error_rate``, the rules together reject less than ``max_loss`` of the good documents of every
-    stratum.
+    Both groups are (index of the first cutoff exceeded per rule, number of documents). The next cutoff is the one
+    that gains most: share of junk caught less share of good documents lost. It has to gain more than ``max_loss``.
+    """
+    share = lambda group, cuts: group[1][(group[0] <= cuts).any(axis=1)].sum() / max(1, group[1].sum())
+    cuts, worth, steps = np.full(len(RULES), -1), 0.0, []
+    while True:
+        best = (worth + max_loss, None, None)
+        for rule, tried in enumerate(RULES.values()):
+            for i in range(cuts[rule] + 1, len(tried)):
+                trial = cuts.copy()
+                trial[rule] = i
+                lost = share(good, trial)
+                if lost > max_loss:
+                    break
+                best = max(best, (share(junk, trial) - lost, rule, i), key=lambda x: x[0])
+        worth, rule, last = best
+        if rule is None:
+            return steps
+        while cuts[rule] < last:
+            cuts[rule] += 1
+            steps.append(cuts.copy())
+
+
+def certified_cutoffs(known: DataFrame, max_loss: float = 0.01, most_loss: float = 0.05, error_rate: float = 0.05) -> DataFrame:
+    """Per stratum with good documents, the certified cutoff of each rule (null: not used).
+
+    ``known`` holds counts of labelled documents that pass the base rule, with their ``stratum`` and whether they are
+    ``good``. With probability 1 - ``error_rate``, the rules together reject less than ``loss`` of the good documents
+    of every stratum. ``loss`` is ``max_loss``, or more where ``n_tested`` documents can't show that; it is null for
+    strata that stay uncertified.
     """
-    rates = _rates()
-    exceeded = [
-        F.count_if(rates[rule] > cut).alias(f"{rule}_{i}") for rule, cuts in RULES.items() for i, cut in enumerate(cuts)
-    ]
-    counts = cut_lineage(good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *exceeded))
-    tests = max(1, counts.count()) * len(RULES)
-    allowed = max_loss / len(RULES)
-    chosen = []
-    for rule, cuts in RULES.items():
-        passed = [
-            # More than the allowed share among the labelled can't be certified; this also bounds the sum's length.
-            F.when(
-                (F.col(f"{rule}_{i}") <= F.col("n") * allowed)
-                & (binomial_tail(F.when(F.col(f"{rule}_{i}") <= F.col("n") * allowed, F.col(f"{rule}_{i}")).otherwise(0),
-                                 F.col("n"), allowed) <= error_rate / tests),
-                F.lit(cut),
-            )
-            for i, cut in enumerate(cuts)
-        ]
-        chosen.append(F.array_min(F.array(*passed)).alias(f"max_{rule}"))
-    return cut_lineage(counts.select("stratum", *chosen))
+    # Only how many documents exceed the same cutoffs is needed: a table that doesn't grow with the documents.
+    first = [sum((rate <= cut).cast("int") for cut in RULES[rule]).alias(rule) for rule, rate in _rates().items()]
+    picks = ~F.col("good") | (F.pmod(F.xxhash64("doc_id"), F.lit(PICKING)) == 0)
+    alike = known.groupBy(F.when(F.col("good"), F.col("stratum")).alias("stratum"), picks.alias("picks"), *first).count()
+    groups: dict[tuple, list] = {}
+    for stratum, picking, *levels, n in alike.collect():
+        groups.setdefault((stratum, picking), []).append((levels, n))
+    table = lambda key: (
+        np.array([levels for levels, _ in groups.get(key, [])]).reshape(-1, len(RULES)), np.array([n for _, n in groups.get(key, [])], int)
+    )
+    strata = sorted({stratum for stratum, _ in groups if stratum is not None})
+    error = error_rate / max(1, len(strata))
+    tests = []
+    for stratum in strata:
+        levels, counts = table((stratum, False))
+        n = int(counts.sum())
+        # What n documents can show if none of them is rejected.
+        shown = (1 - error ** (1 / n)) * (1 + 1e-9) if n else 1.0
+        loss = max(max_loss, shown) if shown <= most_loss else None
+        tests.append({"stratum": stratum, "step": 0, "n_tested": n, "rejected": 0, "loss": loss})
+        for step, cuts in enumerate(_steps(table((None, True)), table((stratum, True)), max_loss) if loss else [], 1):
+            rejected = int(counts[(levels <= cuts).any(axis=1)].sum())
+            if rejected > n * loss:
+                break
+            used = {f"max_{rule}": tried[i] for (rule, tried), i in zip(RULES.items(), cuts) if i >= 0}
+            tests.append({"stratum": stratum, "step": step, "n_tested": n, "rejected": rejected, "loss": loss} | used)
+    columns = ["n_tested", "loss", *[f"max_{rule}" for rule in RULES]]
+    schema = "stratum string, step int, n_tested long, rejected long, loss double, " + ", ".join(f"{c} double" for c in columns[2:])
+    rows = F.from_json(F.lit(json.dumps(tests)), f"array<struct<{schema}>>")
+    tested = known.sparkSession.range(1).select(F.inline(rows))
+    passed = (F.col("step") == 0) | (binomial_tail(F.col("rejected"), F.col("n_tested"), F.col("loss")) <= error)
+    best = tested.where(passed).groupBy("stratum").agg(F.max_by(F.struct(*columns), "step").alias("best"))
+    return cut_lineage(best.select("stratum", "best.*"))
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Adds base_failed and kept to documents with counts and a ``lang``."""
-    side = lookup_side(cutoffs).withColumnRenamed("stratum", "_stratum")
+    side = lookup_side(cutoffs.select(F.col("stratum").alias("_stratum"), *[f"max_{rule}" for rule in RULES]))
     judged = counted.join(side, F.coalesce("lang", F.lit("")) == F.col("_stratum"), "left")
     broken = F.lit(False)
     for rule, rate in _rates().items():
@@ -151,8 +200,8 @@ def judge(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def learn_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
     """Certified cutoffs from documents with counts and a table of labels (doc_id, quality; 1 is good)."""
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("_id"))
-    known = counted.join(good, F.col("doc_id") == F.col("_id"), "left_semi").where(~base_failed())
+    told = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").alias("_id")).agg((F.max("quality") == 1).alias("good"))
+    known = counted.join(told, F.col("doc_id") == F.col("_id")).where(~base_failed())
     return certified_cutoffs(known.withColumn("stratum", F.coalesce("lang", F.lit(""))))
 
 
