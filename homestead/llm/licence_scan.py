@@ -1,8 +1,9 @@
 """Licences of documents, recognised by the sentences that state them.
 
-Texts are cut into sentences, at line ends and after full stops, question and
-exclamation marks. Each is reduced to its lower-case letters and digits and looked
-up among known licence sentences. What a document states then follows from the
+Texts are reduced to their lower-case letters and digits, and to breaks where a line
+or a sentence ends. A known sentence counts where it stands between two breaks. There
+may be breaks within it as well, so notices are also found when they are wrapped over
+lines, with or without comment marks. What a document states then follows from the
 order of the known sentences in it: a rule names a licence by one or more
 sentences in a row, with any others between them ignored. Longer rules come first.
 
@@ -11,6 +12,8 @@ Null and empty texts have no licences. A licence stated twice is listed once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,23 +55,31 @@ RULES = (
     ("all-rights-reserved", ("reserved",)),
 )
 #: Every known sentence holds one of these, so other texts needn't be cut up.
-CUES = "(?i)licens|permission|redistribut|rights reserved"
-
-
-def _plain(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
+CUES = "(?i)licens|permission|redistribut|reserved"
+#: Words that begin a comment line in some languages; other comment marks have no letters.
+COMMENT_WORDS = "(?m)^ ?(?:rem|dnl|c)\\b"
 
 
 def _fixed_map(pairs: list[tuple[Column, Column]]) -> Column:
     return F.create_map(*[x for pair in pairs for x in pair])
 
 
+def _with_breaks(text: Column) -> Column:
+    """Lower-case letters and digits, with one line end wherever a line or sentence ends, and at both ends."""
+    ends = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), r"[.!?:][\x20\t]|\r", "\n")
+    words = F.regexp_replace(F.regexp_replace(ends, r"[^a-z0-9\n]+", " "), COMMENT_WORDS, "")
+    return F.regexp_replace(words, r" ?\n[ \n]*", "\n")
+
+
 def known_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences in a text, in order."""
-    known = _fixed_map([(_plain(F.lit(sentence)), F.lit(name)) for name, sentence in SENTENCES.items()])
-    found = F.filter(F.transform(F.split(text, r"(?<=[.!?:])[\x20\t]+|[\r\n]+"), lambda s: known[_plain(s)]),
-                     lambda name: name.isNotNull())
-    return F.when(text.rlike(CUES), found).otherwise(F.array().cast("array<string>"))
+    plain = {name: " ".join(re.findall("[a-z0-9]+", sentence.lower())) for name, sentence in SENTENCES.items()}
+    known = _fixed_map([(F.lit(sentence), F.lit(name)) for name, sentence in plain.items()])
+    # Longer ones first: a line may end where a shorter sentence would.
+    any_of = "|".join(sentence.replace(" ", r"[ \n]") for sentence in sorted(plain.values(), key=len, reverse=True))
+    found = F.regexp_extract_all(_with_breaks(text), F.lit(rf"(?<=\n)(?:{any_of})(?=\n)"), F.lit(0))
+    names = F.transform(found, lambda sentence: known[F.translate(sentence, "\n", " ")])
+    return F.when(text.rlike(CUES), names).otherwise(F.array().cast("array<string>"))
 
 
 def with_licences(docs: DataFrame) -> DataFrame:
