@@ -11,8 +11,10 @@ Only lines that share their first or their last words with a different line can
 have a neighbour, so the others emit nothing.
 
 A line is removed if any earlier line (by doc_id, then position) is alike, even
-if that one is removed too. Lines of fewer than ``min_words`` words always stay,
-as do documents that lose all their lines: their text is then empty. Null texts
+if that one is removed too. Lines of fewer than ``min_words`` words are removed only
+if they repeat an earlier line exactly: one word is too much of them. Lines of one or
+two words always stay. Unrelated texts share them by chance, as headings, list marks,
+answers or closing brackets, and would be broken without them. So do documents that lose all their lines: their text is then empty. Null texts
 have no lines and stay null. Spacing within a line doesn't count.
 """
 
@@ -28,7 +30,9 @@ from pyspark.sql import functions as F
 from homestead.llm.words import hash_words, mix, power_tables, text_chunks
 from homestead.session import Scratch
 
+#: Fewest words of a line that is compared with one word changed, and of one that is compared at all.
 MIN_WORDS = 8
+EXACT_WORDS = 3
 
 
 class _Lines:
@@ -65,22 +69,27 @@ class _Lines:
         return of, place, mix(before + after)
 
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.astype(np.uint64).view(np.int64))
+def _signed(x: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    return pa.array(x.astype(np.uint64).view(np.int64), mask=missing)
 
 
 def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every long line: where it stands, and hashes of all, its first and its last words."""
+    """Every line that is compared: where it stands, and hashes of all, its first and its last words.
+
+    Lines of fewer than ``min_words`` words have no hashes of their ends.
+    """
     half = min_words // 2
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for at, data, offsets in text_chunks(batch.column(1)):
-                x = _Lines(data, offsets, min_words)
+                x = _Lines(data, offsets, min(EXACT_WORDS, min_words))
+                short = x.last - x.first < min_words
+                head, tail = np.minimum(x.first + half, x.last), np.maximum(x.last - half, x.first)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(x.text + at)), pa.array(x.line_no.astype(np.int32)), _signed(x.part(x.first, x.last)),
-                     _signed(x.part(x.first, x.first + half)), _signed(x.part(x.last - half, x.last))],
+                     _signed(x.part(x.first, head), short), _signed(x.part(tail, x.last), short)],
                     ["doc_id", "line_no", "line", "head", "tail"],
                 )
 
@@ -125,7 +134,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         lines.groupBy("line").agg(F.min(here).alias("first"), F.first("head").alias("head"), F.first("tail").alias("tail")), "texts"
     )
     shared = [
-        texts.groupBy(end).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(end) for end in ("head", "tail")
+        texts.where(F.col(end).isNotNull()).groupBy(end).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(end)
+        for end in ("head", "tail")
     ]
     able = texts.join(shared[0], "head", "left_semi").select("first").union(
         texts.join(shared[1], "tail", "left_semi").select("first")
