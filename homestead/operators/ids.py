@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homestead.session import cut_lineage
@@ -41,6 +41,30 @@ def with_consecutive_ids(df: DataFrame, order: list[str], start_after: int, id_c
     )
 
 
+def with_ids_above(events: DataFrame, given: DataFrame, start_after: int) -> tuple[DataFrame, int]:
+    """Numbers ``events`` (at) so that each ``new_id`` is one above all ids until then, and returns the highest id.
+
+    Ids count from ``start_after`` and from the values that ``given`` (at, value) lists as taken at some place.
+    """
+    rows = events.select("at", F.lit(None).cast("long").alias("value")).unionByName(given.select("at", "value"))
+    n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(n, "at").sortWithinPartitions("at", "value")
+    pinned = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()))
+    pinned = pinned.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    until = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.count(F.when(F.col("value").isNull(), 1)).over(until)
+    # Above a given value, ids go on from it: so it counts as that value less the events before it.
+    placed = pinned.withColumn("_place", place).withColumn("_lift", F.max(F.col("value") - F.col("_place")).over(until))
+    totals = placed.groupBy("_part").agg(F.max("_place").alias("n"), F.max("_lift").alias("lift")).orderBy("_part").collect()
+    starts, top = [], start_after
+    for part in totals:
+        starts.append((part["_part"], top))
+        top = max(top, part.lift if part.lift is not None else top) + part.n
+    start = F.broadcast(events.sparkSession.createDataFrame(starts, "_part long, _top long"))  # one row per partition
+    numbered = placed.where("value IS NULL").join(start, "_part")
+    return numbered.select("at", (F.col("_place") + F.greatest("_top", "_lift")).alias("new_id")), top
+
+
 def high_water_mark(*ids: DataFrame, floor: int | None = None) -> int:
     """The highest id among the given one-column DataFrames and an optional stored mark (0 when empty)."""
     marks = [floor or 0]

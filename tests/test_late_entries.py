@@ -21,8 +21,8 @@ def test_stream_equals_batch_with_gaps_and_late_entries(spark, sf001, scratch, b
     named = lambda text: [("address_formatted", text), ("city_id", "42")]
     entry = lambda seq, op, ids, assign: (seq, None, "address", op, ids, None, None, assign, None, None)
     made = {
-        1: entry(1, "insert", None, named("1 First St")), 3: entry(3, "update", [top + 1], [("street", "Third")]),
-        5: entry(5, "delete", [top + 1], None), 7: entry(7, "insert", None, named("7 Seventh St")),
+        1: entry(1, "insert", None, named("1 First St")), 3: entry(3, "update", [top + 1], [("id", str(top + 50))]),
+        5: entry(5, "delete", [top + 1, top + 50], None), 7: entry(7, "insert", None, named("7 Seventh St")),
         9: entry(9, "insert", None, named("9 Ninth St")),
     }
     rows = lambda seqs: spark.createDataFrame([made[s] for s in seqs], log)
@@ -33,7 +33,8 @@ def test_stream_equals_batch_with_gaps_and_late_entries(spark, sf001, scratch, b
     new = lambda df: sorted(tuple(r) for r in df.where(F.col("id") > top).select("id", "address_formatted", "street").collect())
     got = new(corrections_stream.current_table(spark, f"{scratch}/out", sf001))
     assert got == new(apply_log(reg.address, entries, ADDRESS))
-    assert got[0][0] == top + 2  # the deleted row's id isn't used again
+    changed = any(3 in b for b in batches)
+    assert got[0][0] == top + (51 if changed else 2)  # a deleted row's id isn't used again
 
 
 def test_publish_goes_on_after_a_failed_one(spark, sf001, scratch):
