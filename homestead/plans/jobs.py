@@ -7,13 +7,43 @@ publishes registry tables into a snapshot store, never over the version it read.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestead.plans import cleanup, owners, parcels, registry, towns, zips
-from homestead.schemas import CITY, COUNTY, REGISTRY_SCHEMAS
-from homestead.sources import snapshots
-from homestead.sources.tables import open_registry
+from homestead.plans import address_parts, cleanup, history, mailing, owner_repair, owners, parcels, registry, towns, zips
+from homestead.schemas import OWNER_FEED_COLUMNS, PARCEL_EXPORT_HEADERS, REGISTRY_SCHEMAS
+from homestead.sources import exports, snapshots
+from homestead.sources.tables import Registry, open_registry
+
+
+def _open(spark: SparkSession, folder: str, store: str) -> tuple[Registry, snapshots.Publication]:
+    """The registry with the highest ids that the store knows of, and a publication to write new versions with.
+
+    The publication begins first, so its commit fails if another one gives out ids meanwhile.
+    """
+    publication = snapshots.Publication(spark, store)
+    return open_registry(spark, folder, snapshots.highest_ids(spark, store)), publication
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def run_export_ingest(spark: SparkSession, owner_files: str, parcel_files: str, out: str) -> None:
+    """Owner and assessor exports, as delivered in CSV files, each as a table."""
+    _write(exports.read_export(spark, owner_files, OWNER_FEED_COLUMNS), f"{out}/owner_feed.parquet")
+    _write(exports.read_export(spark, parcel_files, PARCEL_EXPORT_HEADERS), f"{out}/parcel_feed.parquet")
+
+
+def run_seed_load(spark: SparkSession, seeds: dict[str, DataFrame], out: str, store: str) -> dict[str, int]:
+    """Registry tables from their seed rows, made current together; rows with bad ids are set aside."""
+    publication = snapshots.Publication(spark, store)
+    for name, rows in seeds.items():
+        table, aside = exports.load_seed(rows, REGISTRY_SCHEMAS[name])
+        publication.write(table, name, REGISTRY_SCHEMAS[name])
+        _write(aside, f"{out}/{name}_quarantine")
+    return publication.commit()
 
 
 def run_owner_audit(spark: SparkSession, folder: str, out: str) -> None:
@@ -37,59 +67,77 @@ def run_parcel_plan(spark: SparkSession, folder: str, out: str) -> None:
 
 
 def run_parcel_apply(spark: SparkSession, folder: str, store: str) -> dict[str, int]:
-    """New owners and sites written as new versions, made current together."""
-    owner, address = parcels.apply_load(open_registry(spark, folder))
-    written = {
-        "property_owner": snapshots.write_version(owner, store, "property_owner", REGISTRY_SCHEMAS["property_owner"]),
-        "site_address": snapshots.write_version(address, store, "site_address", REGISTRY_SCHEMAS["site_address"]),
-    }
-    snapshots.commit(spark, store, written)
-    return written
+    """New owners and sites as new versions, with the change set of the load beside them."""
+    reg, publication = _open(spark, folder, store)
+    owner, address = parcels.apply_load(reg)
+    publication.write(owner, "property_owner", REGISTRY_SCHEMAS["property_owner"])
+    address = publication.write(address, "site_address", REGISTRY_SCHEMAS["site_address"])
+    publication.write(parcels.load_change_set(reg.address, address), "parcel_load_changes", key=None)
+    return publication.commit()
+
+
+def run_parcel_history(spark: SparkSession, folder: str, out: str) -> None:
+    """The periods of each parcel in which owner and assessment stay the same."""
+    _write(history.parcel_history(spark, folder), f"{out}/parcel_history")
 
 
 def run_town_backfill(spark: SparkSession, folder: str, out: str, store: str) -> int:
-    """Merged places, the insert change set, its SQL text, and the next city version with its id mark."""
-    reg = open_registry(spark, folder)
-    places = towns.ingest_towns(reg.town_list)
-    places.write.mode("errorifexists").parquet(f"{out}/places")
-    added = towns.backfill(spark.read.parquet(f"{out}/places"), reg)
-    added.withColumn("op", F.lit("insert")).write.mode("errorifexists").parquet(f"{out}/city_changes")
+    """Merged places, the insert change set, its SQL text, and the next city version."""
+    reg, publication = _open(spark, folder, store)
+    places = _write(towns.ingest_towns(reg.town_list), f"{out}/places")
+    added = _write(towns.backfill(places, reg).withColumn("op", F.lit("insert")), f"{out}/city_changes").drop("op")
     towns.backfill_statements(added).select("statement").coalesce(1).write.mode("errorifexists").text(f"{out}/city_sql")
-    mark = snapshots.read_mark(spark, store, "geo_city")
-    cities, _ = towns.append_cities(reg.city, spark.read.parquet(f"{out}/city_changes").drop("op"), mark)
-    version = snapshots.publish(cities, store, "geo_city", CITY)
-    snapshots.store_mark(spark, store, "geo_city", snapshots.read_current(spark, store, "geo_city"), mark)
-    return version
+    publication.write(towns.append_cities(reg, added), "geo_city", REGISTRY_SCHEMAS["geo_city"])
+    return publication.commit()["geo_city"]
 
 
 def run_city_corrections(spark: SparkSession, folder: str, store: str) -> int:
-    reg = open_registry(spark, folder)
-    mark = snapshots.read_mark(spark, store, "geo_city")
-    version = snapshots.publish(cleanup.corrected_cities(reg, mark), store, "geo_city", CITY)
-    snapshots.store_mark(spark, store, "geo_city", snapshots.read_current(spark, store, "geo_city"), mark)
-    return version
+    reg, publication = _open(spark, folder, store)
+    cities, top = cleanup.replayed(reg, "city")
+    publication.write(cities, "geo_city", REGISTRY_SCHEMAS["geo_city"], top_id=top)
+    return publication.commit()["geo_city"]
 
 
 def run_county_build(spark: SparkSession, folder: str, out: str, store: str) -> int:
     """Quarantined entries, the new county version and the constraint violations it leaves."""
-    reg = open_registry(spark, folder)
-    cleanup.log_validation(reg.record_fix).write.mode("errorifexists").parquet(f"{out}/county_quarantine")
-    version = snapshots.publish(cleanup.built_counties(reg), store, "geo_county", COUNTY)
-    counties = snapshots.read_current(spark, store, "geo_county")
-    registry.integrity_report(reg, county=counties).write.mode("errorifexists").parquet(f"{out}/county_violations")
-    return version
-
-
-def run_address_cleanup(spark: SparkSession, folder: str, out: str, store: str) -> int:
-    """Quarantine, the cleaned address version, remaining duplicate groups, orphans and violations."""
-    reg = open_registry(spark, folder)
-    cleanup.log_validation(reg.record_fix).write.mode("errorifexists").parquet(f"{out}/address_quarantine")
-    version = snapshots.publish(cleanup.cleaned_addresses(reg), store, "site_address", REGISTRY_SCHEMAS["site_address"])
-    cleaned = snapshots.read_current(spark, store, "site_address")
-    cleanup.duplicate_ids(cleaned).write.mode("errorifexists").parquet(f"{out}/remaining_duplicates")
-    cleanup.orphans(reg.owner, reg.address, cleaned).write.mode("errorifexists").parquet(f"{out}/orphan_owners")
-    registry.integrity_report(reg, address=cleaned).write.mode("errorifexists").parquet(f"{out}/address_violations")
-    return version
+    reg, publication = _open(spark, folder, store)
+    _write(cleanup.log_validation(reg.record_fix), f"{out}/county_quarantine")
+    counties, top = cleanup.replayed(reg, "county", cleanup.with_fips_column(reg.county))
+    counties = publication.write(counties, "geo_county", REGISTRY_SCHEMAS["geo_county"], top_id=top)
+    _write(registry.integrity_report(reg, county=counties), f"{out}/county_violations")
+    return publication.commit()["geo_county"]
+
+
+def run_address_cleanup(spark: SparkSession, folder: str, out: str, store: str) -> dict[str, int]:
+    """The cleaned addresses and the owners moved and merged after them, made current together.
+
+    Beside them come the quarantined entries, remaining duplicate groups, owners without an address and violations.
+    """
+    reg, publication = _open(spark, folder, store)
+    _write(cleanup.log_validation(reg.record_fix), f"{out}/address_quarantine")
+    cleaned, top = cleanup.clean(reg)
+    repaired = _write(owner_repair.merged_owners(owner_repair.moved_owners(reg.owner, reg.address, cleaned)), f"{out}/owner_repairs")
+    owner = publication.write(repaired, "property_owner", REGISTRY_SCHEMAS["property_owner"])
+    cleaned = owner_repair.with_surviving_owners(cleaned, repaired)
+    cleaned = publication.write(cleaned, "site_address", REGISTRY_SCHEMAS["site_address"], top_id=top)
+    _write(cleanup.duplicate_ids(cleaned), f"{out}/remaining_duplicates")
+    _write(cleanup.orphans(owner, reg.address, cleaned), f"{out}/orphan_owners")
+    _write(registry.integrity_report(reg, address=cleaned), f"{out}/address_violations")
+    return publication.commit()
+
+
+def run_mailing_backfill(spark: SparkSession, folder: str, out: str, store: str) -> int:
+    """Missing mailing addresses as an insert change set, and the address version that has them."""
+    reg, publication = _open(spark, folder, store)
+    added = _write(mailing.missing_mailing_addresses(reg).withColumn("op", F.lit("insert")), f"{out}/mailing_changes")
+    publication.write(mailing.with_mailing_addresses(reg.address, added), "site_address", REGISTRY_SCHEMAS["site_address"])
+    return publication.commit()["site_address"]
+
+
+def run_address_parts(spark: SparkSession, folder: str, out: str) -> None:
+    """Parts of addresses that hold only their text, as an update change set."""
+    parts = address_parts.address_parts_backfill(spark, folder)
+    _write(parts.withColumn("op", F.lit("update")), f"{out}/address_part_changes")
 
 
 def run_zip_enrichment(spark: SparkSession, folder: str, out: str) -> None:

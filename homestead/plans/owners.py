@@ -186,7 +186,8 @@ def write_owner_audit(reg: Registry, out: str) -> None:
     """Write the normalized records, their quarantine, the audit and its issues as tables."""
     records = normalize_owner_records(reg.owner_feed)
     records.write.mode("errorifexists").parquet(f"{out}/owner_records")
-    records.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out}/owner_quarantine")
+    feeds = {"owner_feed": reg.owner_feed, "owner_form": reg.table("owner_form")}
+    blank_records(feeds).write.mode("errorifexists").parquet(f"{out}/owner_quarantine")
     audit = lk.drop_index_columns(audit_owner_records(records, reg))
     audit.write.mode("errorifexists").parquet(f"{out}/owner_audit")
     saved = reg.spark.read.parquet(f"{out}/owner_audit")

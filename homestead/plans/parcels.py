@@ -19,7 +19,7 @@ from homestead.functions.parsing import split_zip_parcel, whole_number
 from homestead.functions.text import norm_text, sql_literal, sql_number, strip_text
 from homestead.operators import lookup as lk
 from homestead.operators.corrections import diff_tables
-from homestead.operators.ids import high_water_mark, with_consecutive_ids
+from homestead.operators.ids import with_consecutive_ids
 from homestead.plans.owners import RECORD_KEY, company_flagged, distinct_records, first_missing_cities
 from homestead.plans.registry import gazetteer
 from homestead.schemas import PARCEL_COLUMNS
@@ -300,7 +300,7 @@ def apply_load(reg: Registry, site_city_id: int = HOME_CITY_ID) -> tuple[DataFra
     idx = lk.address_index(reg.address)
     first_pass = resolve_parcel_owners(records, reg, address_idx=idx)
     additions = new_owners(first_pass)
-    start = high_water_mark(reg.owner.select("id"))
+    start = reg.top_id("property_owner", reg.owner)
     added = with_consecutive_ids(additions, ["first_source_file", "first_line_no", "name_key", "address_id"], start)
     owners = reg.owner.unionByName(added.select("id", "name", "address_id"))
 
@@ -316,7 +316,7 @@ def apply_load(reg: Registry, site_city_id: int = HOME_CITY_ID) -> tuple[DataFra
     address = _overwrite(reg.address, updates)
 
     inserts = last.where(F.col("op") == "insert")
-    start_address = high_water_mark(reg.address.select("id"))
+    start_address = reg.top_id("site_address", reg.address)
     inserted = with_consecutive_ids(inserts, RECORD_KEY, start_address).select(
         *[
             F.col(c) if c in ("id", "street_number", "unit", "address_formatted", "city_id", *PARCEL_COLUMNS)

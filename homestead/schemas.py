@@ -54,6 +54,12 @@ PARCEL_FEED_COLUMNS = [
     "occupancy", "ward",
 ]
 
+#: Header names of an assessor export in the order of PARCEL_FEED_COLUMNS.
+PARCEL_EXPORT_HEADERS = dict(zip(PARCEL_FEED_COLUMNS, [
+    ("STATE",), ("CITY",), ("OWNER",), ("ADDRESS1",), ("ZIP",), ("Map",), ("Lot",), ("Unit",), ("STREET NUM",),
+    ("STREET NAME",), ("VISION ID",), ("Land Use Code",), ("ASSESS DESC 1",), ("ACTUAL YEAR BUILT",), ("Occupancy",), ("Ward",),
+]))
+
 #: Columns of an address row a parcel load overwrites, in statement order.
 PARCEL_COLUMNS = [
     "vision_id", "plat_map", "lot", "ward", "actual_year_built", "land_use_id",

@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homestead.operators.ids import high_water_mark
+
 
 class Registry:
     """Lazily opened tables of one folder; each name maps to ``<folder>/<name>.parquet``.
@@ -17,6 +19,8 @@ class Registry:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        #: Per table file name the highest id that it ever held, where more is known than the table shows.
+        self.highest_ids: dict[str, int] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -70,6 +74,10 @@ class Registry:
         return self.table("record_fix")
 
 
+    def top_id(self, name: str, table: DataFrame) -> int:
+        """The id above which new rows of a table are numbered: no row, deleted or not, has had a higher one."""
+        return high_water_mark(table.select("id"), floor=self.highest_ids.get(name))
+
     def replaced(self, **tables: DataFrame) -> "Registry":
         """The same registry with some tables replaced, for example by versions a job just built."""
         view = Registry(self.spark, self.folder)
@@ -78,5 +86,7 @@ class Registry:
         return view
 
 
-def open_registry(spark: SparkSession, folder: str) -> Registry:
-    return Registry(spark, folder)
+def open_registry(spark: SparkSession, folder: str, highest_ids: dict[str, int] | None = None) -> Registry:
+    registry = Registry(spark, folder)
+    registry.highest_ids = dict(highest_ids or {})
+    return registry

@@ -80,7 +80,7 @@ def test_address_cleanup_and_orphans(spark, folder):
     for i in _extra_suffix(table):
         del table[i]
     entries = [r.asDict(recursive=True) for r in valid_entries(reg.record_fix, "address", CORRECTION_TARGETS).collect()]
-    want = brute_force(list(table.values()), entries, ADDRESS)
+    want = {r["id"]: r for r in brute_force(list(table.values()), entries, ADDRESS)}
     got = {r["id"]: r.asDict() for r in cleanup.address_cleanup(spark, folder).collect()}
     assert got == want
     ids = set(want)
@@ -120,4 +120,4 @@ def test_snapshots(spark, sf001, scratch):
     with pytest.raises(snapshots.SnapshotError):
         snapshots.publish(address.drop("unit"), scratch, "site_address", ADDRESS)
     assert snapshots.current_version(spark, scratch, "site_address") == 2
-    assert spark.read.parquet(snapshots.version_path(scratch, "site_address", 1)).count() == address.count()
+    assert snapshots.read_version(spark, scratch, "site_address", 1).count() == address.count()
