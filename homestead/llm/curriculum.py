@@ -135,19 +135,14 @@ def plan_mix(docs: DataFrame, schedule: DataFrame | None = None, max_repeats: in
 def training_order(docs: DataFrame, schedule: DataFrame | None = None, max_repeats: int = 3) -> DataFrame:
     """The documents as training reads them: one row per copy with its ``position``, range-sorted by position.
 
-    A copy that the mix uses in part holds only those words, joined by spaces.
+    Texts stay whole. A copy of which the mix needs only a part is read if that is at least half of it.
+    A column ``position`` that the documents have already is replaced.
     """
     plan = plan_mix(docs, schedule, max_repeats).where("taken > 0")
-    copies = plan.select(
-        F.col("doc_id").alias("_id"), F.posexplode("positions").alias("_copy", "position"), "size", "taken",
-    ).select(
-        "_id", "position", F.col("size").alias("_size"),
-        F.least("size", F.col("taken") - F.col("_copy") * F.col("size")).alias("_used"),
-    )
-    part = F.array_join(F.slice(split_words("text"), F.lit(1), F.col("_used").cast("int")), " ")
-    placed = docs.join(copies, docs["doc_id"] == F.col("_id"))
-    text = F.when(F.col("_used") < F.col("_size"), part).otherwise(F.col("text"))
-    return placed.withColumn("text", text).drop("_id", "_used", "_size").orderBy("position", "doc_id")
+    copies = plan.select(F.col("doc_id").alias("_id"), F.posexplode("positions").alias("_copy", "position"), "size", "taken")
+    copies = copies.where(2 * (F.col("taken") - F.col("_copy") * F.col("size")) >= F.col("size")).select("_id", "position")
+    docs = docs.drop("position")
+    return docs.join(copies, docs["doc_id"] == F.col("_id")).drop("_id").orderBy("position", "doc_id")
 
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:

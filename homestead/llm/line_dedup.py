@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestead.llm.words import hash_words, mix, power_tables, text_chunks
+from homestead.llm.words import hash_words, mix, power_tables, split_words, text_chunks
 from homestead.session import Scratch
 
 #: Fewest words of a line that is compared with one word changed, and of one that is compared at all.
@@ -168,16 +168,24 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents without repeated lines; n_chars, where there is one, follows the text."""
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, least_left: float = 0.0, least_words: int = 0) -> DataFrame:
+    """The documents without repeated lines; n_chars, where there is one, follows the text.
+
+    A document that would keep less than a share of ``least_left`` of its words, or fewer than ``least_words``,
+    stays whole: it is a copy of others rather than a text with repeats, and would be left as a scrap.
+    """
     gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = docs.join(gone, docs["doc_id"] == F.col("_id"), "left").withColumn("text", text)
+    lines = F.split("text", "\n")
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
+    out = docs.join(gone, docs["doc_id"] == F.col("_id"), "left").withColumn("_left", F.when(
+        F.col("_gone").isNotNull(), F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")))
+    if least_left or least_words:
+        words = F.size(split_words("_left"))
+        enough = (words >= least_words) & (words >= least_left * F.size(split_words("text")))
+        out = out.withColumn("_left", F.when(enough, F.col("_left")))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(length))
-    return out.select(docs.columns)
+        out = out.withColumn("n_chars", F.coalesce(F.length("_left").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return out.withColumn("text", F.coalesce("_left", "text")).select(docs.columns)
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ tables, which are partitioned by n-gram hash, packed by table partition: so one
 n-gram that is everywhere costs each chunk one entry. The tables send the counts
 back, and they are joined to the chunk's texts and summed per document.
 
-Null texts and texts without words have no words and a log score of 0.
+Null texts and texts without words have no words and a log score of 0. Repeated documents
+are scored each by itself. The documents are read more than once, in the same order: they
+should be a stored table.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +53,12 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]):
-    """(chunk id, doc ids, bytes, offsets): a chunk is known by its first document."""
+    """(chunk id, doc ids, bytes, offsets): a chunk is known by its task and its place there."""
+    chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
         for at, data, offsets in text_chunks(batch.column(1)):
-            ids = batch.column(0).slice(at, len(offsets) - 1)
-            yield ids[0].as_py(), ids, data, offsets
+            yield chunk, batch.column(0).slice(at, len(offsets) - 1), data, offsets
+            chunk += 1
 
 
 def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -90,7 +94,7 @@ def ngram_counts(docs: DataFrame, order: int, parts: int) -> DataFrame:
             totals = np.bincount(place, np.concatenate([_unpack(counts[r], np.uint32) for r in rows]), len(known)).astype(np.int64)
             ends = np.cumsum([len(x) for x in own])
             for r, a, b in zip(rows, np.append(0, ends[:-1]), ends):
-                answers[r] = _pack(np.minimum(totals[place[a:b]], 2**32 - 1).astype(np.uint32))
+                answers[r] = _pack(totals[place[a:b]])
         return pa.table({"chunk": table.column("chunk"), "n": pa.array(order_of, pa.int32()), "part": table.column("part"), "totals": pa.array(answers, pa.binary())})
 
     sent = docs.mapInArrow(send, "part long, chunk long, n long, keys binary, counts binary")
@@ -126,7 +130,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
             for n in range(1, order + 1):
                 keys = _ngrams(words, first, n)
                 _, place = np.unique(keys, return_inverse=True)
-                total = np.concatenate([np.zeros(0, np.uint32), *(_unpack(totals[r], np.uint32) for r in np.flatnonzero(order_of == n))])
+                total = np.concatenate([np.zeros(0, np.int64), *(_unpack(totals[r], np.int64) for r in np.flatnonzero(order_of == n))])
                 _, same, own = np.unique(text * len(total) + place, return_inverse=True, return_counts=True)
                 others = np.where(keys > 0, total[place] - own[same].astype(float), 0.0) if len(words) else value
                 if n == 1:
