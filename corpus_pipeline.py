@@ -18,8 +18,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes lines out that repeat an earlier line of any document; all documents stay."""
-    return line_dedup.remove_repeated_lines(docs)
+    """Takes lines out that repeat an earlier line of any document; all documents stay.
+
+    Copies of whole documents stay as they are, so that the next stage can tell them from the rest.
+    """
+    return line_dedup.remove_repeated_lines(docs, least_left=0.2, least_words=10)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
