@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestead.llm.words import PUNCTUATION, hash_words, shingles, text_chunks
+from homestead.session import Scratch
 
 THRESHOLD = 0.6
 OVERLAP = 0.5
@@ -45,10 +47,32 @@ def _words(text: str | None) -> np.ndarray:
     return hash_words(data, np.array([0, len(data)]), gaps=PUNCTUATION)[0]
 
 
+class ItemStatistics(NamedTuple):
+    """Of all items with words: their number, mean and greatest length, and how many hold each word."""
+
+    count: int
+    mean: float
+    longest: int
+    holders: dict[int, int]
+
+
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per item with the number of its words (word is null), and one per distinct word of it."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            words = np.concatenate([_words(row["question"]), _words(row["answer"])])
+            if len(words):
+                distinct = [None, *np.unique(words).view(np.int64).tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["block"]] * len(distinct)), pa.array(distinct, pa.int64()), pa.array([len(words)] * len(distinct))],
+                    ["block", "word", "n"],
+                )
+
+
 class ItemIndex:
     """BM25 weights of the items' words, as postings in blocks that know their greatest weight."""
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]], threshold: float = THRESHOLD):
+    def __init__(self, items: list[tuple[int, str | None, str | None]], all_items: ItemStatistics, threshold: float = THRESHOLD):
         parts = [(i, _words(q), _words(a)) for i, q, a in items]
         parts = [(i, q, a) for i, q, a in parts if len(q) + len(a)]
         self.threshold = threshold
@@ -56,13 +80,11 @@ class ItemIndex:
         self.sequences = [tuple(np.unique(shingles(x, SEQUENCE)) for x in (q, a)) for _, q, a in parts]
         words = [Counter(np.concatenate([q, a]).tolist()) for _, q, a in parts]
         lengths = [w.total() for w in words]
-        self.longest = max(lengths, default=1)
-        mean = sum(lengths) / max(1, len(lengths))
-        holders = Counter(t for w in words for t in w)
+        self.longest, mean, holders = all_items.longest, all_items.mean, all_items.holders
         weights = []
         for w, n in zip(words, lengths):
             raw = {
-                t: math.log(1 + (len(words) - holders[t] + 0.5) / (holders[t] + 0.5)) * k * (K1 + 1) / (k + K1 * (1 - B + B * n / mean))
+                t: math.log(1 + (all_items.count - holders[t] + 0.5) / (holders[t] + 0.5)) * k * (K1 + 1) / (k + K1 * (1 - B + B * n / mean))
                 for t, k in w.items()
             }
             whole = sum(raw.values())
@@ -168,11 +190,17 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
     items = items.select(F.col("item_id").cast("long"), "question", "answer").where("item_id is not null")
     blocks = max(1, math.ceil(items.count() / (ITEMS_PER_PASS / 2)))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
+    words = Scratch(spark, "items").keep(items.mapInArrow(_item_words, "block long, word long, n long"))
+    count, total, longest = words.where("word is null").agg(F.count("*"), F.sum("n"), F.max("n")).first()
+    holders = words.where("word is not null").groupBy("word").agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(ItemIndex(sorted((tuple(r) for r in rows), key=lambda r: r[0])))
+        own = holders.where(F.array_contains("blocks", F.lit(block).cast("long"))).select("word", "n").collect()
+        everything = ItemStatistics(count, (total or 0) / max(1, count), longest or 1, {r.word % (1 << 64): r.n for r in own})
+        rows = items.where(F.col("block") == block).drop("block").collect()
+        index = spark.sparkContext.broadcast(ItemIndex(sorted((tuple(r) for r in rows), key=lambda r: r[0]), everything))
         found = found.union(texts.mapInArrow(_search_with(index), schema))
     return found
 
