@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homestead.functions.parsing import split_zip_hyphen
@@ -146,11 +146,14 @@ def zip_conflicts(audit_with_index: DataFrame) -> DataFrame:
     )
 
 
+def company_address(marker: str = "LLC") -> Column:
+    """An unmatched mailing address that holds a company marker as a whole word, ignoring case."""
+    return (F.col("address_status") == lk.MISSING) & has_word(F.col("address_formatted"), marker)
+
+
 def company_flagged(audit: DataFrame, feed_name: str, marker: str = "LLC") -> DataFrame:
-    """Unmatched mailing addresses holding a company marker as a whole word, ignoring case."""
-    return audit.where(
-        (F.col("address_status") == lk.MISSING) & has_word(F.col("address_formatted"), marker)
-    ).select(F.lit(feed_name).alias("feed"), *RECORD_KEY, "address_formatted")
+    """Records with such an address."""
+    return audit.where(company_address(marker)).select(F.lit(feed_name).alias("feed"), *RECORD_KEY, "address_formatted")
 
 
 # ---- jobs over a table folder ---------------------------------------------

@@ -10,8 +10,6 @@ registers new owners, then writes a new address table version.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from homestead.functions.text import norm_text, sql_literal, sql_number, strip_t
 from homestead.operators import lookup as lk
 from homestead.operators.corrections import diff_tables
 from homestead.operators.ids import with_consecutive_ids
-from homestead.plans.owners import RECORD_KEY, company_flagged, distinct_records, first_missing_cities
+from homestead.plans.owners import RECORD_KEY, company_address, company_flagged, distinct_records
 from homestead.plans.registry import gazetteer
 from homestead.schemas import PARCEL_COLUMNS
 from homestead.sources.tables import Registry, open_registry
@@ -151,36 +149,31 @@ def new_owners(resolution: DataFrame) -> DataFrame:
 
 
 def load_issues(pipeline: DataFrame) -> DataFrame:
-    """One row per record and problem the load could not resolve or parse."""
-    detail = F.concat_ws(" ", F.lit("record"), F.col("source_file"), F.col("line_no").cast("string"))
-    base = [*RECORD_KEY]
-
-    def per_record(kind: str, cond: Column) -> DataFrame:
-        return pipeline.where(cond).select(F.lit(kind).alias("kind"), *base, F.lit("").alias("field"), detail.alias("detail"))
+    """One row per record and problem the load could not resolve or parse; a missing city once, on its first record.
 
-    cities = first_missing_cities(pipeline).select(
-        F.lit("missing_city").alias("kind"), *base, F.lit("").alias("field"),
-        F.concat(F.lit("no registry city "), F.col("city"), F.lit(", "), F.col("state")).alias("detail"),
-    )
-    parts = [
-        cities,
-        per_record("ambiguous_city", F.col("city_status") == lk.AMBIGUOUS),
-        per_record("missing_address", F.col("address_status") == lk.MISSING),
-        per_record("ambiguous_address", F.col("address_status") == lk.AMBIGUOUS),
-        per_record("missing_owner", F.col("owner_status") == lk.MISSING),
-        per_record("ambiguous_owner", F.col("owner_status") == lk.AMBIGUOUS),
-        per_record("unknown_land_use", F.col("land_use_id").isNull()),
-        per_record("unknown_assessor_class", F.col("assessor_evaluation_id").isNull()),
-        pipeline.select(*base, F.explode("malformed").alias("field")).select(
-            F.lit("malformed_number").alias("kind"), *base, "field",
-            F.concat(F.lit("unreadable number in "), F.col("field")).alias("detail"),
-        ),
-        company_flagged(pipeline, "parcel").select(
-            F.lit("company_address").alias("kind"), *base, F.lit("").alias("field"),
-            F.concat(F.lit("company marker in mailing address '"), F.col("address_formatted"), F.lit("'")).alias("detail"),
-        ),
+    Every record lists its own problems, so the pipeline is read once.
+    """
+    record = F.concat_ws(" ", F.lit("record"), F.col("source_file"), F.col("line_no").cast("string"))
+    status = lambda level, value: F.col(f"{level}_status") == value
+    checks = [
+        ("missing_city", status("city", lk.MISSING), F.concat(F.lit("no registry city "), F.col("city"), F.lit(", "), F.col("state"))),
+        ("ambiguous_city", status("city", lk.AMBIGUOUS), record),
+        ("missing_address", status("address", lk.MISSING), record),
+        ("ambiguous_address", status("address", lk.AMBIGUOUS), record),
+        ("missing_owner", status("owner", lk.MISSING), record),
+        ("ambiguous_owner", status("owner", lk.AMBIGUOUS), record),
+        ("unknown_land_use", F.col("land_use_id").isNull(), record),
+        ("unknown_assessor_class", F.col("assessor_evaluation_id").isNull(), record),
+        ("company_address", company_address(), F.concat(F.lit("company marker in mailing address '"), F.col("address_formatted"), F.lit("'"))),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    issue = lambda kind, field, detail: F.struct(F.lit(kind).alias("kind"), field.alias("field"), detail.alias("detail"))
+    found = F.array(*[F.when(condition, issue(kind, F.lit(""), detail)) for kind, condition, detail in checks])
+    unread = F.transform("malformed", lambda name: issue("malformed_number", name, F.concat(F.lit("unreadable number in "), name)))
+    rows = pipeline.select(*RECORD_KEY, "city", "state", F.explode(F.concat(found, unread)).alias("i")).where("i IS NOT NULL")
+    once = F.when(F.col("i.kind") == "missing_city", F.struct(F.lower("city").alias("c"), F.lower("state").alias("s")))
+    own = F.when(once.isNull(), F.struct(*RECORD_KEY, "i.field"))
+    first = rows.groupBy("i.kind", once.alias("_once"), own.alias("_own")).agg(F.min(F.struct(*RECORD_KEY, "i.field", "i.detail")).alias("f"))
+    return first.select("kind", "f.*")
 
 
 def change_statements(pipeline: DataFrame, owners_to_add: DataFrame) -> DataFrame:
