@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestead.plans import address_parts, cleanup, history, mailing, owner_repair, owners, parcels, registry, towns, zips
+from homestead.plans import address_parts, city_aliases, cleanup, history, mailing, merging, owner_load, owner_repair, owners
+from homestead.plans import parcels, registry, towns, zips
 from homestead.schemas import OWNER_FEED_COLUMNS, PARCEL_EXPORT_HEADERS, REGISTRY_SCHEMAS
 from homestead.sources import exports, snapshots
 from homestead.sources.tables import Registry, open_registry
@@ -134,6 +135,42 @@ def run_mailing_backfill(spark: SparkSession, folder: str, out: str, store: str)
     return publication.commit()["site_address"]
 
 
+def run_owner_load(spark: SparkSession, folder: str, out: str, store: str) -> int:
+    """New owners of the owner export as an insert change set, and the owner version that has them."""
+    reg, publication = _open(spark, folder, store)
+    added = _write(owner_load.unregistered_owners(reg).withColumn("op", F.lit("insert")), f"{out}/exported_owner_changes")
+    publication.write(reg.owner.unionByName(added.drop("op")), "property_owner", REGISTRY_SCHEMAS["property_owner"])
+    return publication.commit()["property_owner"]
+
+
+def run_city_merge(spark: SparkSession, folder: str, out: str, store: str) -> dict[str, int]:
+    """Cities without those registered twice and addresses moved to the ones that stay, made current together."""
+    reg, publication = _open(spark, folder, store)
+    merged = _write(merging.merged_cities(reg.city), f"{out}/city_merges")
+    _write(merging.moved_addresses(reg.address, merged), f"{out}/city_move_changes")
+    publication.write(merged.drop("merged_ids"), "geo_city", REGISTRY_SCHEMAS["geo_city"])
+    publication.write(merging.with_survivors(reg.address, merged, "city_id"), "site_address", REGISTRY_SCHEMAS["site_address"])
+    return publication.commit()
+
+
+def run_duplicate_merge(spark: SparkSession, folder: str, out: str, store: str) -> dict[str, int]:
+    """Cleaned addresses merged where duplicates agree and owners moved along; contradictory groups are left for review."""
+    reg, publication = _open(spark, folder, store)
+    cleaned, top = cleanup.clean(reg)
+    cleaned = _write(cleaned, f"{out}/cleaned_addresses")
+    groups = _write(merging.address_groups(cleaned), f"{out}/address_groups")
+    _write(merging.contradictory_groups(groups), f"{out}/contradictory_addresses")
+    merged = _write(merging.merged_addresses(cleaned, groups), f"{out}/address_merges")
+    publication.write(merged.drop("merged_ids"), "site_address", REGISTRY_SCHEMAS["site_address"], top_id=top)
+    publication.write(merging.with_survivors(reg.owner, merged, "address_id"), "property_owner", REGISTRY_SCHEMAS["property_owner"])
+    return publication.commit()
+
+
+def run_city_aliases(spark: SparkSession, folder: str, out: str) -> None:
+    """The registered city that each unknown city name stands for."""
+    _write(city_aliases.unknown_city_aliases(spark, folder), f"{out}/city_aliases")
+
+
 def run_address_parts(spark: SparkSession, folder: str, out: str) -> None:
     """Parts of addresses that hold only their text, as an update change set."""
     parts = address_parts.address_parts_backfill(spark, folder)

@@ -69,8 +69,8 @@ def blank_records(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).where(F.size("reasons") > 0)
 
 
-def audit_owner_records(records: DataFrame, reg: Registry) -> DataFrame:
-    """Resolve each record's city, then its address with the ZIP always compared."""
+def audit_owner_records(records: DataFrame, reg: Registry, keep: list[str] | None = None) -> DataFrame:
+    """Resolve each record's city, then its address with the ZIP always compared; ``keep`` names further columns to return."""
     with_city = lk.resolve_city(records, gazetteer(reg.city, reg.county, reg.state))
     joined = lk.join_address_index(with_city, lk.address_index(reg.address), F.col("city_id"), F.col("address_formatted"))
     n, first = lk.zip_match(F.col("zip5"))
@@ -80,7 +80,7 @@ def audit_owner_records(records: DataFrame, reg: Registry) -> DataFrame:
         joined.withColumn("address_match_count", n)
         .withColumn("address_id", F.when(F.col("address_match_count") > 0, F.when(city_ok, first)))
         .withColumn("address_status", lk.status(F.col("address_match_count")))
-        .select(*AUDIT_COLUMNS, "_a_n", "_a_zips")
+        .select(*AUDIT_COLUMNS, *(keep or []), "_a_n", "_a_zips")
     )
 
 
