@@ -13,7 +13,8 @@ encoding and length class, with false discoveries controlled in each: at most
 isn't dismissed is reported as a span of kind ``random``.
 
 Positions count characters (code points); ends are exclusive. Null texts count
-as empty; texts without secrets have no spans.
+as empty; texts without secrets have no spans. Repeated documents are searched each by
+itself, and other columns of the documents don't matter.
 """
 
 from __future__ import annotations
@@ -47,16 +48,19 @@ ENCODINGS = (
     ("base64", "", _LETTERS.upper() + _LETTERS + "0123456789+/_-"),
 )
 P_BINS_PER_DECADE = 10
+#: Appending copies an array, so the matches of a text are placed in blocks of this size.
+BLOCK = 256
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 def _spans(text: Column, pattern: str, kind: str, hint: str | None = None, value_group: int = 0) -> Column:
     """Matches of the pattern in order, as structs (start, kind order, end, value)."""
-    pieces = F.arrays_zip(
+    pieces = F.filter(F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
-    )
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    ), lambda piece: piece["match"].isNotNull())
+    empty = F.array().cast(SPANS)
 
     def step(acc, piece):
         start = acc["at"] + F.length(piece["gap"])
@@ -65,10 +69,14 @@ def _spans(text: Column, pattern: str, kind: str, hint: str | None = None, value
                         piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
 
-    found = F.aggregate(
-        F.filter(pieces, lambda piece: piece["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")), step,
-    )["spans"]
+    def next_block(acc, pieces):
+        placed = F.aggregate(pieces, F.struct(acc["at"].alias("at"), empty.alias("spans")), step)
+        return F.struct(placed["at"].alias("at"), F.array_append(acc["blocks"], placed["spans"]).alias("blocks"))
+
+    blocks = F.transform(F.array(pieces), lambda all_pieces: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all_pieces), F.lit(1)), F.lit(BLOCK)), lambda first: F.slice(all_pieces, first, BLOCK)))[0]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    found = F.flatten(F.aggregate(blocks, start, next_block)["blocks"])
     return F.when(text.rlike(hint or pattern), found).otherwise(empty)
 
 
@@ -160,11 +168,13 @@ def dismissal_limits(tested: DataFrame, dismissal_error: float = 0.05) -> DataFr
 def find_secrets(docs: DataFrame, dismissal_error: float = 0.05) -> DataFrame:
     """Per document: the spans of each known format and of random tokens, as arrays of (start, kind, end, value)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", *[c.alias(k) for k, c in known_formats(text).items()], _spans(text, TOKEN, "random").alias("_tokens"))
-    found = cut_lineage(found)
-    known = F.flatten(F.array(*KINDS[:3]))
-    apart = lambda t: ~F.exists(known, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    tokens = found.select("doc_id", F.explode(F.filter("_tokens", apart)).alias("span")).withColumn("value", F.col("span.value"))
+    found = cut_lineage(docs.select(
+        "doc_id", F.monotonically_increasing_id().alias("_row"),
+        *[c.alias(k) for k, c in known_formats(text).items()], _spans(text, TOKEN, "random").alias("_tokens")))
+    # A token is a whole run of its characters, so it holds every key and hexadecimal string that it overlaps.
+    apart = lambda t: ~t["value"].rlike(f"{ACCESS}|{HEX}") & ~F.exists(
+        "assign", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+    tokens = found.select("_row", F.explode(F.filter("_tokens", apart)).alias("span")).withColumn("value", F.col("span.value"))
     tested = cut_lineage(
         with_randomness(tokens).withColumn("length_class", F.floor(2 * F.log2(F.length("value")))).drop("value")
     )
@@ -172,11 +182,10 @@ def find_secrets(docs: DataFrame, dismissal_error: float = 0.05) -> DataFrame:
     random = (
         tested.join(limits, (F.col("encoding") == F.col("_e")) & (F.col("length_class") == F.col("_l")), "left")
         .where(F.col("_limit").isNull() | (F.col("p") > F.col("_limit")))
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list("span")).alias("random"))
+        .groupBy("_row").agg(F.sort_array(F.collect_list("span")).alias("random"))
     )
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    return found.drop("_tokens").join(random, F.col("doc_id") == F.col("_id"), "left").drop("_id").withColumn(
-        "random", F.coalesce("random", none)
+    return found.drop("_tokens").join(random, "_row", "left").drop("_row").withColumn(
+        "random", F.coalesce("random", F.array().cast(SPANS))
     )
 
 
