@@ -85,17 +85,16 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def label_model(votes: np.ndarray, lists: int, rounds: int = 50) -> np.ndarray:
-    """The chance that each text is toxic, from the votes alone (texts x voters, 1 = toxic).
+def label_model(votes: np.ndarray, lists: int, share: float, rounds: int = 50) -> np.ndarray:
+    """The chance that each text is toxic, from the votes (texts x voters, 1 = toxic) and the share of toxic texts.
 
     Fits by expectation and maximisation the rates at which voters fire on both kinds of text. A voter's evidence is
-    divided by one plus its correlations with others within the kinds. The first ``lists`` voters have word lists and
-    are taken to be right three times in four at least when they fire.
+    divided by one plus its correlations with others within the kinds. The estimate starts from the first ``lists``
+    voters, which have word lists: one vote of theirs counts for nearly even odds. From there on only the votes decide.
     """
     votes = votes.astype(float)
-    chance = np.clip(votes.mean(1) * 4, 0.02, 0.98)
+    chance = np.clip(0.45 * votes[:, :lists].sum(1), 0.02, 0.98)
     for _ in range(rounds):
-        share = np.clip(chance.mean(), 0.01, 0.5)
         on = (chance @ votes + 0.5) / (chance.sum() + 1)
         off = ((1 - chance) @ votes + 0.05) / ((1 - chance).sum() + 1)
         on = np.maximum(on, off)  # a vote never speaks against its own claim
@@ -103,11 +102,12 @@ def label_model(votes: np.ndarray, lists: int, rounds: int = 50) -> np.ndarray:
         spread = np.sqrt((rest**2).mean(0)) + 1e-6
         related = np.clip((rest.T @ rest) / len(votes) / np.outer(spread, spread), 0, 1)
         trust = 1 / (1 + related.sum(0) - np.diag(related))
-        fires, silent = np.log(on / off), np.log((1 - on) / (1 - off))
-        prior = np.log(share / (1 - share))
-        fires = fires * trust
-        fires[:lists] = np.maximum(fires[:lists], np.log(3) - prior - silent @ trust)
-        chance = _sigmoid(prior + votes @ fires + (1 - votes) @ (silent * trust))
+        evidence = votes @ (trust * np.log(on / off)) + (1 - votes) @ (trust * np.log((1 - on) / (1 - off)))
+        low, high = -60.0, 60.0
+        for _ in range(40):  # the log-odds before any vote that give the known share of toxic texts
+            prior = (low + high) / 2
+            low, high = (low, prior) if _sigmoid(prior + evidence).mean() > share else (prior, high)
+        chance = _sigmoid(prior + evidence)
     return chance
 
 
@@ -158,7 +158,7 @@ def fit(texts: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> Model:
     votes = np.zeros((len(toxic), patterns + 2), bool)
     cast = voter[word] >= 0
     votes[texts[cast], voter[word[cast]]] = True
-    label = label_model(votes, patterns)
+    label = label_model(votes, patterns, toxic.mean())
 
     telling = np.abs(_ratio(texts, word, n, label))
     chosen = np.sort(np.argsort(-telling, kind="stable")[:CHOSEN_WORDS])
