@@ -37,6 +37,20 @@ def test_stream_equals_batch_with_gaps_and_late_entries(spark, sf001, scratch, b
     assert got[0][0] == top + (51 if changed else 2)  # a deleted row's id isn't used again
 
 
+def test_stream_writes_what_changed(spark, sf001, scratch):
+    reg = open_registry(spark, sf001)
+    ids = [r.id for r in reg.address.orderBy("id").limit(3).collect()]
+    entry = lambda seq, op, i, assign: (seq, None, "address", op, [i], None, None, assign, None, None)
+    made = [entry(1, "delete", ids[0], None), entry(2, "update", ids[1], [("street", "A")]), entry(3, "update", ids[1], [("street", "B")])]
+    for row in made:
+        spark.createDataFrame([row], reg.record_fix.schema).write.mode("append").parquet(f"{scratch}/landing")
+        corrections_stream.run_correction_stream(spark, f"{scratch}/landing", sf001, f"{scratch}/out", f"{scratch}/progress")
+    assert [spark.read.parquet(f"{scratch}/out/versions/version={v:012d}").count() for v in (1, 2, 3)] == [0, 1, 1]
+    streets = [corrections_stream.table_version(spark, f"{scratch}/out", v).where(F.col("id") == ids[1]).first().street for v in (2, 3)]
+    assert streets == ["A", "B"]
+    assert corrections_stream.table_version(spark, f"{scratch}/out", 3).count() == reg.address.count() - 1
+
+
 def test_publish_goes_on_after_a_failed_one(spark, sf001, scratch):
     table = open_registry(spark, sf001).land_use
     snapshots.publish(table, scratch, "land_use_code", CODE)
