@@ -1,11 +1,14 @@
 """The main text of web pages, found by what pages of one site have in common.
 
-A page is cut into text blocks. Markup that names its purpose settles most of them: menus,
-sidebars, forms, adverts, notices and reader comments go, and where a page marks its
-article, the article's other blocks are the text. On pages that don't mark it, each page
-is paired with the one of the nearest URL on its host. Both pages' lines are aligned by
-longest common subsequence, and lines that they share go. If nothing is left, the other page
-is a copy and the neighbour on the other side is taken; if there too, all lines stay.
+A page is cut into text blocks, without those that markup names as menus, sidebars, forms,
+adverts, notices or reader comments. Each page is paired with the one of the nearest URL on
+its host. Both pages' lines are aligned by longest common subsequence, and lines that they
+share go. If nothing is left, the other page is a copy and the neighbour on the other side is
+taken; if there too, all lines stay.
+
+Where a page marks articles, the comparison says which of them are its own: one with a line
+that the neighbour lacks stays whole, as an article may repeat a sentence of another page,
+and one that the neighbour has too, such as a teaser, goes.
 
 References are decoded and white space within a block becomes one space. Pages without
 HTML, text or URL are fine: the first two have an empty text, and pages without a URL
@@ -77,17 +80,19 @@ def _kind(tag: str, attributes: str, inside: bool, nested: bool) -> str | None:
     return holder
 
 
-def text_blocks(page: str | None) -> tuple[list[str], bool]:
-    """The blocks of a page that may be its main text, and whether its markup names the article."""
+def text_blocks(page: str | None) -> tuple[list[str], list[int]]:
+    """The blocks of a page that may be its main text, and for each the number of the marked article it is in (0: none)."""
     page, at = page or "", 0
     open_tags: list[tuple[str, str | None]] = []
     depth = Counter()  # open elements of each tag and of each kind; kinds are in capitals
     words: list[str] = []
-    blocks: dict[str | None, list[str]] = {"ARTICLE": [], "MAIN": [], None: []}
+    blocks: dict[str | None, list[tuple[str, int]]] = {"ARTICLE": [], "MAIN": [], None: []}
+    articles = 0
 
     def end_block() -> None:
         if words and (text := " ".join("".join(words).split())):
-            blocks["ARTICLE" if depth["ARTICLE"] else "MAIN" if depth["MAIN"] else None].append(text)
+            kind = "ARTICLE" if depth["ARTICLE"] else "MAIN" if depth["MAIN"] else None
+            blocks[kind].append((text, articles if kind else 0))
         words.clear()
 
     def close(first: int) -> None:
@@ -119,13 +124,14 @@ def text_blocks(page: str | None) -> tuple[list[str], bool]:
                     break
         if tag not in EMPTY and not found[4].endswith("/"):
             kind = _kind(tag, found[4], depth["ARTICLE"] + depth["MAIN"] > 0, depth["article"] > 0)
+            articles += kind in ("ARTICLE", "MAIN") and not depth[kind]
             open_tags.append((tag, kind))
             depth.update(open_tags[-1])
     if not depth["OUT"]:
         words.append(html.unescape(page[at:]))
     end_block()
-    named = blocks["ARTICLE"] or blocks["MAIN"]
-    return named or blocks[None], bool(named)
+    found = blocks["ARTICLE"] or blocks["MAIN"] or blocks[None]
+    return [text for text, _ in found], [article for _, article in found]
 
 
 def shared_lines(own: list, other: list) -> set[int]:
@@ -160,11 +166,12 @@ def _shared_lines(own: list, other: list) -> set[int]:
     return found
 
 
-def _own_lines(lines: list, neighbours: list[list]) -> list[int]:
-    """Places of the lines that the first neighbour that is no copy doesn't share."""
+def _own_lines(lines: list, articles: list[int], neighbours: list[list]) -> list[int]:
+    """Places of the lines that the first neighbour that is no copy doesn't share, and of all others in the same marked articles."""
     for other in neighbours:
         if other and len(shared := shared_lines(lines, other)) < len(lines):
-            return [k for k in range(len(lines)) if k not in shared]
+            own = {articles[k] for k in range(len(lines)) if k not in shared} - {0}
+            return [k for k in range(len(lines)) if k not in shared or articles[k] in own]
     return list(range(len(lines)))
 
 
@@ -174,21 +181,22 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.slice(start, 256)
             found = [text_blocks(page.as_py()) for page in rows.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(1), pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found])],
-                ["page_id", "url", "blocks", "marked"],
+                [rows.column(0), rows.column(1), pa.array([f[0] for f in found], pa.list_(pa.string())),
+                 pa.array([f[1] for f in found], pa.list_(pa.int32()))],
+                ["page_id", "url", "blocks", "articles"],
             )
 
 
 def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_own_lines(r["lines"], [r["near"] or [], r["far"] or []]) for r in batch.to_pylist()]
+        rows = [_own_lines(r["lines"], r["articles"], [r["near"] or [], r["far"] or []]) for r in batch.to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))], ["page", "own"])
 
 
 def nearest_pages(pages: DataFrame) -> DataFrame:
     """Per page the lines of the next ones of its host in URL order, the one with the longer common path first.
 
-    ``pages`` has page (a unique key), host, path and lines. Hosts of any size spread over many tasks.
+    ``pages`` has page (a unique key), host, path, lines and articles. Hosts of any size spread over many tasks.
     """
     placed = with_consecutive_ids(pages, ["host", "path", "page"], 0, "place")
     side = lambda name, step: placed.select((F.col("place") + step).alias("place"), F.col("host").alias(f"{name}_host"),
@@ -199,27 +207,23 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
         F.split("path", ""), F.split(f"{name}_path", ""), lambda a, b: a.eqNullSafe(b)), False), F.lit(0)))
     lines = lambda name: F.when(F.col(f"{name}_host") == F.col("host"), F.col(f"{name}_lines"))
     nearer = F.coalesce(common("before"), F.lit(-1)) >= F.coalesce(common("after"), F.lit(-1))
-    return joined.select("page", "lines", F.when(nearer, lines("before")).otherwise(lines("after")).alias("near"),
+    return joined.select("page", "lines", "articles", F.when(nearer, lines("before")).otherwise(lines("after")).alias("near"),
                          F.when(nearer, lines("after")).otherwise(lines("before")).alias("far"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url, text (blocks joined by newlines) and n_chars."""
     scratch = Scratch(pages.sparkSession, "main-text")
-    read = pages.select("page_id", "url", "html").mapInArrow(_read, "page_id long, url string, blocks array<string>, marked boolean")
+    read = pages.select("page_id", "url", "html").mapInArrow(_read, "page_id long, url string, blocks array<string>, articles array<int>")
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
     host, path = F.lower(F.regexp_extract(url, "^[^/?]*", 0)), F.regexp_extract(url, "^[^/?]*(.*)$", 1)
     read = read.withColumns({"host": host, "path": path})
-    read = scratch.keep(read.withColumn("page", F.md5(F.concat_ws("\n", "host", "path", "blocks"))), "blocks")
-    unmarked = read.where("not marked")
-    texts = read.where("marked").select("page_id", "url", "blocks")
-    if not unmarked.isEmpty():
-        hosts = unmarked.select("host").distinct()
-        lines = F.transform("blocks", lambda line: F.xxhash64(line)).alias("lines")
-        near = nearest_pages(read.join(hosts, "host", "left_semi").select("page", "host", "path", lines).dropDuplicates(["page"]))
-        own = near.mapInArrow(_differ, "page string, own array<int>")
-        kept = F.transform("own", lambda k: F.get("blocks", k))
-        texts = texts.unionByName(unmarked.join(own, "page").select("page_id", "url", kept.alias("blocks")))
+    read = scratch.keep(read.withColumn("page", F.md5(F.concat_ws("\n", "host", "path", "blocks", F.col("articles").cast("array<string>")))), "blocks")
+    lines = F.transform("blocks", lambda line: F.xxhash64(line)).alias("lines")
+    near = nearest_pages(read.select("page", "host", "path", lines, "articles").dropDuplicates(["page"]))
+    own = near.mapInArrow(_differ, "page string, own array<int>")
+    kept = F.transform("own", lambda k: F.get("blocks", k))
+    texts = read.join(own, "page").select("page_id", "url", kept.alias("blocks"))
     text = F.array_join("blocks", "\n")
     return texts.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
 

@@ -39,6 +39,12 @@ def test_pages_of_one_site_are_compared(spark):
     assert got[60] == "Example Daily\nSign in\nAlone\nAll rights reserved" and [got[i] for i in (61, 62, 63)] == ["Copy", "Copy", "Other"]
 
 
+def test_marked_articles_are_compared(spark):
+    page = lambda *own: "<article><h2>Read next</h2><p>Our guide</p></article><article>" + "".join(f"<p>{x}</p>" for x in own) + "</article>"
+    got = _texts(spark, [(f"http://a.org/{i}", page(f"Story {i}", "To be continued")) for i in range(4)])
+    assert got == {i: f"Story {i}\nTo be continued" for i in range(4)}
+
+
 def test_shared_lines_are_longest():
     rng = np.random.default_rng(1)
     for _ in range(300):
