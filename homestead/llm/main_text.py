@@ -218,9 +218,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
     host, path = F.lower(F.regexp_extract(url, "^[^/?]*", 0)), F.regexp_extract(url, "^[^/?]*(.*)$", 1)
     read = read.withColumns({"host": host, "path": path})
-    read = scratch.keep(read.withColumn("page", F.md5(F.concat_ws("\n", "host", "path", "blocks", F.col("articles").cast("array<string>")))), "blocks")
+    read = read.withColumn("page", F.md5(F.concat_ws("\n", "host", "path", "blocks", F.col("articles").cast("array<string>"))))
     lines = F.transform("blocks", lambda line: F.xxhash64(line)).alias("lines")
-    near = nearest_pages(read.select("page", "host", "path", lines, "articles").dropDuplicates(["page"]))
+    # Only the lines' hashes are written. Reading the pages again for their texts takes less disk than keeping these.
+    compared = scratch.keep(read.select("page", "host", "path", lines, "articles").dropDuplicates(["page"]), "lines")
+    near = nearest_pages(compared)
     own = near.mapInArrow(_differ, "page string, own array<int>")
     kept = F.transform("own", lambda k: F.get("blocks", k))
     texts = read.join(own, "page").select("page_id", "url", kept.alias("blocks"))
