@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from homestead.operators.ids import with_consecutive_ids
 from homestead.plans import clusters
+from homestead.schemas import ADDRESS
 from tests.test_resolution import rows
 
 
@@ -134,3 +135,19 @@ def test_consecutive_ids(spark):
     assert sorted((r.k, r.id) for r in out) == [(k, 101 + k) for k in range(5000)]
     empty = with_consecutive_ids(df.where("k < 0"), ["k"], 5)
     assert empty.count() == 0
+
+
+def few_addresses(spark):
+    texts = ["12 Long Meadow Rd", "12 Long Meadow Rd.", "14 Short St", "9 Elm Ave", "9  Elm Ave"]
+    made = [{"id": i, "city_id": 1, "address_formatted": t, "zip_code": "02860", "suffix": ""} for i, t in enumerate(texts, 1)]
+    return spark.createDataFrame(made, ADDRESS)
+
+
+def test_texts_are_compared_in_full_only_after_the_join(spark):
+    found = clusters.near_duplicates(few_addresses(spark))
+    assert [(r.id, r.twin_id) for r in found.collect()] == [(1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [line for line in plan if "Join Inner" in line]
+    assert joins and not any("array_intersect" in line for line in joins)
+    built = [line for line in plan if "Filter" in line and "transform(" in line and "array_intersect" not in line]
+    assert not built  # no filter builds the grams a second time
