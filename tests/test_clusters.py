@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from homestead.operators.ids import with_consecutive_ids
 from homestead.plans import clusters
 from homestead.schemas import ADDRESS
+from tests.test_corrections import LOG_SCHEMA, _fix
 from tests.test_resolution import rows
 
 
@@ -151,3 +152,10 @@ def test_texts_are_compared_in_full_only_after_the_join(spark):
     assert joins and not any("array_intersect" in line for line in joins)
     built = [line for line in plan if "Filter" in line and "transform(" in line and "array_intersect" not in line]
     assert not built  # no filter builds the grams a second time
+
+
+def test_pairs_to_score_are_found_once(spark):
+    log = spark.createDataFrame([_fix(1, "delete", ids=[2])], LOG_SCHEMA)
+    scored = clusters.score_pairs(few_addresses(spark), log)
+    assert {(r.id, r.twin_id): r.deleted_before for r in scored.collect()} == {(1, 2): 1, (4, 5): 0}
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
