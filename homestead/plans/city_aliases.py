@@ -14,6 +14,7 @@ from homestead.operators import lookup as lk
 from homestead.plans.owners import normalize_owner_records
 from homestead.plans.parcels import normalize_parcel_records
 from homestead.plans.registry import gazetteer
+from homestead.session import Scratch
 from homestead.sources.tables import Registry, open_registry
 
 NAME = ["state_key", "city_key"]
@@ -26,12 +27,15 @@ def city_aliases(reg: Registry) -> DataFrame:
     records = normalize_owner_records(reg.owner_feed).select(*fields).unionByName(normalize_parcel_records(reg.parcel_feed).select(*fields))
     unknown = lk.resolve_city(records.where("city != '' AND state != ''"), places).where(F.col("city_status") == lk.MISSING)
     per_address = unknown.groupBy(
-        F.lower("state").alias("state_key"), F.lower("city").alias("city_key"), F.lower("address_formatted").alias("text"), "zip5"
-    ).agg(F.count("*").alias("n"))
-    known = reg.address.where("zip_code != ''").join(places.select("city_id", "city_name", "abbreviation"), "city_id").select(
-        F.lower("abbreviation").alias("state_key"), F.lower("address_formatted").alias("text"), F.lower("zip_code").alias("zip5"),
-        "city_id", "city_name").distinct()
-    pointed = per_address.withColumn("zip5", F.lower("zip5")).join(known, ["state_key", "text", "zip5"])
+        F.lower("state").alias("state_key"), F.lower("city").alias("city_key"), F.lower("address_formatted").alias("text"),
+        F.lower("zip5").alias("zip5")).agg(F.count("*").alias("n"))
+    per_address = Scratch(reg.spark, "city-aliases").keep(per_address)  # few rows, read for totals and look-ups
+    # Only addresses that a record names are looked up, not the whole registry.
+    known = reg.address.where("zip_code != ''").select(
+        F.lower("address_formatted").alias("text"), F.lower("zip_code").alias("zip5"), "city_id")
+    named = known.join(per_address.select("text", "zip5"), ["text", "zip5"], "left_semi").distinct()
+    named = named.join(places.select("city_id", "city_name", F.lower("abbreviation").alias("state_key")), "city_id").distinct()
+    pointed = per_address.join(named, ["state_key", "text", "zip5"])
     per_city = pointed.groupBy(*NAME, "city_id", "city_name").agg(F.sum("n").alias("supporting"))
     best = per_city.groupBy(*NAME).agg(
         F.min(F.struct((-F.col("supporting")).alias("rank"), "city_id", "city_name", "supporting")).alias("b"), F.count("*").alias("candidates"))

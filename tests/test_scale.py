@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from homestead.plans.city_aliases import city_aliases
 from homestead.plans.registry import key_violations
+from homestead.sources.tables import open_registry
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().toString()
 
 
 def test_ids_are_checked_in_as_many_tasks_as_there_are_shuffle_partitions(spark):
@@ -13,3 +19,8 @@ def test_ids_are_checked_in_as_many_tasks_as_there_are_shuffle_partitions(spark)
     repeated = key_violations(ids, "site_address")[0]
     assert [r.row_id for r in repeated.collect()] == [5]
     assert repeated.rdd.getNumPartitions() == n
+
+
+def test_aliases_tell_apart_only_addresses_that_records_name(spark, sf001):
+    plan = plan_of(city_aliases(open_registry(spark, sf001))).split("== Optimized Logical Plan ==")[1]
+    assert "LeftSemi" in plan
