@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from homestead.operators.lookup import address_index
 from homestead.plans.city_aliases import city_aliases
 from homestead.plans.registry import key_violations
 from homestead.sources.tables import open_registry
@@ -13,6 +14,11 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().toString()
 
 
+def test_address_index_shuffles_the_table_once(spark, sf001):
+    index = address_index(open_registry(spark, sf001).address)
+    assert plan_of(index).split("== Physical Plan ==")[1].count("Exchange hashpartitioning") == 1
+
+
 def test_ids_are_checked_in_as_many_tasks_as_there_are_shuffle_partitions(spark):
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = spark.range(1000).select(F.when(F.col("id") < 999, F.col("id")).otherwise(5).alias("id"))
