@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from homestead.operators.lookup import address_index
 from homestead.plans.city_aliases import city_aliases
+from homestead.plans.parcels import apply_load
 from homestead.plans.registry import key_violations
 from homestead.sources.tables import open_registry
 
@@ -30,3 +31,8 @@ def test_ids_are_checked_in_as_many_tasks_as_there_are_shuffle_partitions(spark)
 def test_aliases_tell_apart_only_addresses_that_records_name(spark, sf001):
     plan = plan_of(city_aliases(open_registry(spark, sf001))).split("== Optimized Logical Plan ==")[1]
     assert "LeftSemi" in plan
+
+
+def test_a_parcel_load_plans_its_changes_once(spark, sf001):
+    changed = apply_load(open_registry(spark, sf001))[1]
+    assert not [path for path in changed.inputFiles() if "parcel_feed" in path]
