@@ -5,6 +5,9 @@ delivered (same source_file and line_no, in an earlier batch, another file or
 before a restart) is dropped by the stream's own deduplication state, which is
 checkpointed with the stream. Each batch's audit rows go to their own folder;
 unknown cities are reported once across batches.
+
+The address index is built once per run, from the registry as it stands then, and
+stored so that batches join it without shuffling it.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from homestead.operators import lookup as lk
 from homestead.plans.owners import AUDIT_COLUMNS, audit_issues, audit_owner_records, normalize_owner_records
+from homestead.session import Scratch
 from homestead.sources.tables import open_registry
 from homestead.streaming.common import batch_path, file_stream, read_batches, run_available
 
@@ -23,10 +27,13 @@ def run_owner_audit_stream(spark: SparkSession, landing: str, registry_folder: s
     """Audit every owner record that has arrived in ``landing``; resumable from ``checkpoint``."""
     schema = open_registry(spark, registry_folder).owner_feed.schema
     records = file_stream(spark, landing, schema, files_per_batch).dropDuplicates(["source_file", "line_no"])
+    scratch = Scratch(spark, "owner-audit-stream")
+    index = scratch.keep_dealt(lk.address_index(open_registry(spark, registry_folder).address), lk.ADDRESS_INDEX_KEY)
 
     def audit_batch(batch: DataFrame, epoch: int) -> None:
         reg = open_registry(batch.sparkSession, registry_folder)
-        audit = lk.drop_index_columns(audit_owner_records(normalize_owner_records(batch), reg)).select(*AUDIT_COLUMNS)
+        found = audit_owner_records(normalize_owner_records(batch), reg, address_idx=batch.sparkSession.table(index))
+        audit = lk.drop_index_columns(found).select(*AUDIT_COLUMNS)
         audit.write.mode("overwrite").parquet(batch_path(out, "audit", epoch))
         saved = batch.sparkSession.read.parquet(batch_path(out, "audit", epoch))
         issues = audit_issues(saved)
@@ -41,7 +48,10 @@ def run_owner_audit_stream(spark: SparkSession, landing: str, registry_folder: s
             issues = issues.where(F.col("kind") != "missing_city").unionByName(fresh.where(F.col("kind") == "missing_city"))
         issues.write.mode("overwrite").parquet(batch_path(out, "issues", epoch))
 
-    run_available(records.writeStream.foreachBatch(audit_batch), checkpoint)
+    try:
+        run_available(records.writeStream.foreachBatch(audit_batch), checkpoint)
+    finally:
+        scratch.forget(index)
 
 
 def audit_results(spark: SparkSession, out: str) -> DataFrame:
