@@ -12,6 +12,7 @@ from homestead.plans.parcels import apply_load
 from homestead.plans.registry import key_violations
 from homestead.sources.tables import open_registry
 from homestead.streaming.owner_stream import audit_results, run_owner_audit_stream
+from homestead.streaming.parcel_stream import plan_results, run_parcel_load_stream
 
 
 def plan_of(df) -> str:
@@ -41,7 +42,8 @@ def test_a_parcel_load_plans_its_changes_once(spark, sf001):
     assert not [path for path in changed.inputFiles() if "parcel_feed" in path]
 
 
-@pytest.mark.parametrize("feed, run, results", [("owner_feed", run_owner_audit_stream, audit_results)])
+@pytest.mark.parametrize("feed, run, results", [
+    ("owner_feed", run_owner_audit_stream, audit_results), ("parcel_feed", run_parcel_load_stream, plan_results)])
 def test_streams_index_the_registry_once_for_all_batches(spark, sf001, scratch, monkeypatch, feed, run, results):
     built = []
     monkeypatch.setattr(lookup, "address_index", lambda address: built.append(1) or address_index(address))
